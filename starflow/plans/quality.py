@@ -11,23 +11,23 @@ from starflow.functions import quarter_start, sale_date
 from starflow.plans.specs import SALES_DIMENSIONS
 from starflow.sources.schemas import FACT_KEYS, SALE_COLUMNS
 
-# Validation rules of the raw feed, in reporting order: (reason, broken when).
-RAW_RULES = [
-    ("null_branch_id", F.col("Branch_ID").isNull()),
-    ("null_dealer_id", F.col("Dealer_ID").isNull()),
-    ("null_model_id", F.col("Model_ID").isNull()),
-    ("null_date_id", F.col("Date_ID").isNull()),
-    ("null_revenue", F.col("Revenue").isNull()),
-    ("null_units", F.col("Units_sold").isNull()),
-    ("zero_units", F.col("Units_sold") == 0),
-    ("year_mismatch", F.col("Year").isNotNull() & F.col("Date_ID").rlike("^DT[0-9]{8}$")
-     & (F.col("Year") != F.substring("Date_ID", 3, 4).cast("int"))),
-]
+# Validation rules of the raw feed, in reporting order: reason -> broken when.
+RAW_RULES = {
+    "null_branch_id": lambda: F.col("Branch_ID").isNull(),
+    "null_dealer_id": lambda: F.col("Dealer_ID").isNull(),
+    "null_model_id": lambda: F.col("Model_ID").isNull(),
+    "null_date_id": lambda: F.col("Date_ID").isNull(),
+    "null_revenue": lambda: F.col("Revenue").isNull(),
+    "null_units": lambda: F.col("Units_sold").isNull(),
+    "zero_units": lambda: F.col("Units_sold") == 0,
+    "year_mismatch": lambda: (F.col("Year").isNotNull() & F.col("Date_ID").rlike("^DT[0-9]{8}$")
+                              & (F.col("Year") != F.substring("Date_ID", 3, 4).cast("int"))),
+}
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of the broken rules, in rule order."""
-    flags = [F.when(cond.isNotNull() & cond, F.lit(name)) for name, cond in RAW_RULES]
+    flags = [F.when(F.coalesce(rule(), F.lit(False)), F.lit(name)) for name, rule in RAW_RULES.items()]
     return raw.withColumn("reasons", F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
