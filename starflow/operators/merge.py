@@ -44,7 +44,9 @@ def upsert_replace(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     """
     keys = list(keys)
     t = target.alias("t")
-    s = source.select(*keys).distinct().alias("s")
+    # Repeated keys on the right side do not change an anti-join, so the source
+    # keys are used as they are, without an extra aggregate and shuffle.
+    s = source.select(*keys).alias("s")
     cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
     kept = t.join(s, cond, "left_anti")
     return kept.unionByName(source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c)

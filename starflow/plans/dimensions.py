@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starflow.operators.keys import assign_keys, max_key
 from starflow.operators.members import member_attributes
-from starflow.operators.merge import upsert_scd1
 from starflow.plans.specs import DimensionSpec
 
 
@@ -32,20 +31,35 @@ def build_dimension(rows: DataFrame, spec: DimensionSpec, order: str = "loaded_a
 def keyed_batch(stored: DataFrame, members: DataFrame, spec: DimensionSpec,
                 order_first: tuple[str, ...] = ()) -> DataFrame:
     """Known members with their stored key and new members with new keys above
-    the stored maximum, as one batch ready to upsert."""
+    the stored maximum, as one batch ready to upsert.
+
+    One left lookup serves both kinds; splitting it on a NULL key keeps the
+    aggregated members below a single shuffle that both branches reuse.
+    """
     bk, key = spec.business_key, spec.key
-    stored_keys = stored.select(bk, key)
-    known = members.join(stored_keys, bk, "inner")
-    fresh = members.join(stored_keys.select(bk), bk, "left_anti")
+    looked = members.join(stored.select(bk, key), bk, "left")
+    known = looked.where(F.col(key).isNotNull())
+    fresh = looked.where(F.col(key).isNull()).drop(key)
     keyed = assign_keys(fresh, bk, key, max_key(stored, key), order_first=order_first)
     return known.select(*spec.columns).unionByName(keyed.select(*spec.columns))
 
 
+def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec,
+                  order_first: tuple[str, ...] = ()) -> DataFrame:
+    """SCD Type 1 upsert of keyed ``members`` into ``stored``: stored rows of
+    absent members stay, present members keep their key and take the incoming
+    attributes, new members get new keys. Matching on the business key equals
+    matching on the surrogate key here, because a present member carries its
+    stored key and a new member's key is above every stored one."""
+    bk = spec.business_key
+    kept = stored.select(*spec.columns).join(members.select(bk), bk, "left_anti")
+    return kept.select(*spec.columns).unionByName(keyed_batch(stored, members, spec, order_first))
+
+
 def merge_batch(stored: DataFrame, rows: DataFrame, spec: DimensionSpec,
                 order: str = "loaded_at") -> DataFrame:
     """Upsert the members of ``rows``, taken as one delivery, into ``stored``."""
-    batch = keyed_batch(stored, incoming_members(rows, spec, order), spec)
-    return upsert_scd1(stored.select(*spec.columns), batch, [spec.key], validate=False)
+    return merge_members(stored, incoming_members(rows, spec, order), spec)
 
 
 def fold_deliveries(stored: DataFrame, rows: DataFrame, spec: DimensionSpec,
@@ -64,6 +78,4 @@ def fold_deliveries(stored: DataFrame, rows: DataFrame, spec: DimensionSpec,
     members = (per_load.groupBy(bk)
                .agg(F.min(load_col).alias("_first"), last.alias("_last"))
                .select(bk, "_first", *[F.col("_last").getField(a).alias(a) for a in spec.attributes]))
-    members = spec.with_derived(members)
-    batch = keyed_batch(stored, members, spec, order_first=("_first",))
-    return upsert_scd1(stored.select(*spec.columns), batch, [spec.key], validate=False)
+    return merge_members(stored, spec.with_derived(members), spec, order_first=("_first",))

@@ -59,7 +59,8 @@ class SalesPipeline:
         return read_parquet(self.spark, self.silver_path, SILVER_SCHEMA)
 
     def table(self, name: str) -> DataFrame:
-        df = self.store.read(name)
+        schema = FACT_SCHEMA if name == FACT_TABLE else DIMENSIONS_BY_NAME[name].schema
+        df = self.store.read(name, schema)
         if df is None:
             raise LookupError(f"gold table {name} has not been written")
         return df

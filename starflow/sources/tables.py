@@ -89,30 +89,38 @@ class TableStore:
             m = _VERSION.match(name)
             if not m:
                 continue
-            path = f"{base}/{name}"
-            if committed and not storage.exists(self.spark, f"{path}/_SUCCESS"):
-                continue
             load = int(m.group(2)) if m.group(2) is not None else None
-            found.append(Version(int(m.group(1)), load, path))
-        return sorted(found, key=lambda v: v.number)
+            found.append(Version(int(m.group(1)), load, f"{base}/{name}"))
+        found.sort(key=lambda v: v.number)
+        if committed:
+            found = [v for v in found if storage.exists(self.spark, f"{v.path}/_SUCCESS")]
+        return found
 
     def current(self, table: str) -> Version | None:
-        committed = self.versions(table)
-        return committed[-1] if committed else None
+        """The newest committed version; folders of writes that never committed
+        are skipped."""
+        for version in reversed(self.versions(table, committed=False)):
+            if storage.exists(self.spark, f"{version.path}/_SUCCESS"):
+                return version
+        return None
 
     def applied_load(self, table: str) -> int | None:
         """The last raw delivery recorded in the current version, if any."""
         cur = self.current(table)
         return cur.load_id if cur else None
 
-    def read(self, table: str) -> DataFrame | None:
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The current version, read by path, so the frame keeps seeing this
-        version even after later writes."""
+        version even after later writes. A known ``schema`` skips reading it
+        from the files."""
         cur = self.current(table)
-        return self.spark.read.parquet(cur.path) if cur else None
+        if cur is None:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(cur.path)
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
-        df = self.read(table)
+        df = self.read(table, schema)
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
