@@ -47,3 +47,7 @@ def fact_orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dimension_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.dimension_integrity(stored_gold(spark, sf_dir))
+
+
+def member_name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.member_name_history(read_raw(spark, sf_dir))

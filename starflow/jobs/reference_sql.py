@@ -447,6 +447,15 @@ SELECT '{d}' AS dimension, count(*) AS row_count, count(DISTINCT {bk}) AS distin
        CAST(max({key}) AS BIGINT) AS max_key
 FROM gold_{d}""" for d, bk, _, key in DIMENSIONS)
 
+MEMBER_NAME_HISTORY_SQL = """
+SELECT member_type, business_key, name, min(load_id) AS first_load, max(load_id) AS last_load,
+       count(*) AS row_count
+FROM (SELECT 'branch' AS member_type, Branch_ID AS business_key, BranchName AS name, load_id FROM car_sales_raw
+      UNION ALL SELECT 'dealer', Dealer_ID, DealerName, load_id FROM car_sales_raw)
+WHERE business_key IS NOT NULL AND name IS NOT NULL
+GROUP BY member_type, business_key, name
+"""
+
 REFERENCE_SQL = {
     "scan_parquet": RAW_ROWS_SQL,
     "scan_sql_path": SILVER_ROWS_SQL,
@@ -511,4 +520,5 @@ REFERENCE_SQL = {
     "new_members_per_load": NEW_MEMBERS_PER_LOAD_SQL,
     "fact_orphan_keys": FACT_ORPHAN_KEYS_SQL,
     "dimension_integrity": DIMENSION_INTEGRITY_SQL,
+    "member_name_history": MEMBER_NAME_HISTORY_SQL,
 }

@@ -174,3 +174,19 @@ def fact_reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
             .select("silver_rows", "fact_rows", "silver_revenue", "fact_revenue",
                     "silver_units", "fact_units", "null_key_rows"))
 
+
+
+def member_name_history(raw: DataFrame) -> DataFrame:
+    """Every non-NULL name each branch and dealer was delivered under, with the
+    first and last delivery that used it and its rows: the audit trail of the
+    names an SCD Type 1 dimension overwrites. One partial aggregate per kind."""
+    parts = []
+    for member_type, key, name in (("branch", "Branch_ID", "BranchName"),
+                                   ("dealer", "Dealer_ID", "DealerName")):
+        parts.append(raw.where(F.col(key).isNotNull() & F.col(name).isNotNull())
+                     .groupBy(F.col(key).alias("business_key"), F.col(name).alias("name"))
+                     .agg(F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load"),
+                          F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(member_type).alias("member_type"), "business_key", "name",
+                             "first_load", "last_load", "row_count"))
+    return parts[0].unionByName(parts[1])
