@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starflow.plans.pipeline import SalesPipeline
+from starflow.plans.specs import GOLD_TABLES
+from starflow.sources import storage
 from starflow.sources.files import read_parquet, write_partitions
 from starflow.sources.schemas import RAW_SCHEMA
 from starflow.streaming.sources import raw_stream, run_until_caught_up
@@ -18,9 +20,11 @@ class GoldStream:
     declares the stream ended.
 
     Micro-batches land in ``<pipeline root>/landing_batches`` partitioned by
-    batch id, so a replayed batch rewrites its own partition. Which loads the
-    star already holds is read from the table store, so a restart never applies
-    a committed load twice and finishes a load that was partly applied.
+    load and batch id: a replayed batch rewrites only its own partitions, the
+    loads waiting to be applied are read from the folder names, and a load's
+    rows are read by partition pruning. Which loads the star already holds is
+    read from the table store, so a restart never applies a committed load
+    twice and finishes a load that was partly applied.
     """
 
     def __init__(self, pipeline: SalesPipeline, checkpoint: str):
@@ -33,22 +37,27 @@ class GoldStream:
         schema = StructType([*RAW_SCHEMA.fields, StructField("batch_id", LongType(), True)])
         return read_parquet(self.spark, self.staged_path, schema).drop("batch_id")
 
+    def staged_loads(self) -> list[int]:
+        names = storage.list_dir_names(self.spark, self.staged_path)
+        return sorted(int(n.split("=", 1)[1]) for n in names
+                      if n.startswith("load_id=") and n != "load_id=__HIVE_DEFAULT_PARTITION__")
+
     def _apply_complete(self, through: int | None) -> None:
-        staged = self.staged()
-        loads = [r[0] for r in staged.select("load_id").distinct()
-                 .where(F.col("load_id").isNotNull()).orderBy("load_id").collect()]
-        complete = [k for k in loads if through is None or k < through]
-        # All complete loads of a trigger are merged in one pass per table,
-        # which equals applying them one by one in load order.
-        self.pipeline.run_incremental(staged, load_ids=complete, write_silver=False,
-                                      loads_per_commit=None)
+        applied = min(self.pipeline.applied(t) for t in GOLD_TABLES)
+        complete = [k for k in self.staged_loads()
+                    if k > applied and (through is None or k < through)]
+        if complete:
+            # All loads a trigger completes are merged in one pass per table,
+            # which equals applying them one by one in load order.
+            self.pipeline.run_incremental(self.staged(), load_ids=complete, write_silver=False,
+                                          loads_per_commit=None)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                         self.staged_path, ["batch_id"])
-        newest = self.staged().agg(F.max("load_id")).collect()[0][0]
-        if newest is not None:
-            self._apply_complete(through=newest)
+                         self.staged_path, ["load_id", "batch_id"])
+        loads = self.staged_loads()
+        if loads:
+            self._apply_complete(through=loads[-1])
 
     def run(self, landing_dir: str, max_files_per_trigger: int | None = None):
         """Process every file that has arrived, then stop."""
