@@ -36,10 +36,17 @@ def fact_rows(rows: DataFrame, dims: Mapping[DimensionSpec, DataFrame],
                            *[c for c in FACT_COLUMNS if c.startswith("dim_")], *keep)
 
 
-def merge_facts(stored: DataFrame, facts: DataFrame) -> DataFrame:
+# Largest batch whose four fact keys are broadcast to the merge (about 10 MB):
+# below it the stored fact table is not shuffled at all.
+FACT_KEY_BROADCAST_ROWS = 250_000
+
+
+def merge_facts(stored: DataFrame, facts: DataFrame,
+                broadcast_rows: int | None = FACT_KEY_BROADCAST_ROWS) -> DataFrame:
     """Replace every stored row sharing its four keys (NULL matching NULL) with a
     batch row, and add the rest."""
-    return upsert_replace(stored.select(*FACT_COLUMNS), facts.select(*FACT_COLUMNS), FACT_KEYS)
+    return upsert_replace(stored.select(*FACT_COLUMNS), facts.select(*FACT_COLUMNS), FACT_KEYS,
+                          broadcast_rows=broadcast_rows)
 
 
 def fold_fact_deliveries(stored: DataFrame, rows: DataFrame,
