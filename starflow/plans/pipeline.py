@@ -98,14 +98,17 @@ class SalesPipeline:
     # -- full refresh --------------------------------------------------------
     def full_refresh(self, raw: DataFrame) -> DataFrame:
         """Rebuild silver and gold from the whole raw feed; stored gold tables are
-        replaced, not read. Returns the row count of each written dataset."""
+        replaced, not read. Each table records the last delivery of the feed, so
+        a later incremental run only applies newer deliveries. Returns the row
+        count of each written dataset."""
         self.ensure_namespaces()
+        last = raw.agg(F.max("load_id")).collect()[0][0]
         overwrite_parquet(to_silver(raw), self.silver_path, partition_by=["load_id"],
                           keep_previous=False)
         silver = self.silver()
-        in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name),
+        in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name, load_id=last),
                     SALES_DIMENSIONS)
-        self.store.write(fact_rows(silver, self.dimensions()), FACT_TABLE)
+        self.store.write(fact_rows(silver, self.dimensions()), FACT_TABLE, load_id=last)
         return self.row_counts()
 
     # -- incremental ---------------------------------------------------------

@@ -98,6 +98,10 @@ def test_full_refresh_is_repeatable(spark, work_dir):
     assert first["dim_dealer"] == len(dealers)
     keys = [r.dim_dealer_key for r in p.table("dim_dealer").collect()]
     assert sorted(keys) == list(range(1, len(dealers) + 1))
+    # The refresh recorded the feed's last delivery: nothing is left to apply.
+    versions = {n: p.store.current(n) for n in ("dim_dealer", FACT_TABLE)}
+    p.run_incremental(raw)
+    assert versions == {n: p.store.current(n) for n in ("dim_dealer", FACT_TABLE)}
 
 
 def test_replay_and_restart(spark, work_dir):
