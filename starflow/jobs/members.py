@@ -11,12 +11,13 @@ from starflow.jobs import new_pipeline, read_raw, read_stored, stored_gold
 from starflow.operators.keys import assign_keys, max_key
 from starflow.operators.members import (distinct_members, existing_members, latest_value,
                                         lookup_keys, new_members)
-from starflow.operators.merge import upsert_replace, upsert_scd1
+from starflow.operators.merge import upsert_scd1
 from starflow.plans.dimensions import incoming_members, keyed_batch, merge_batch
-from starflow.plans.facts import fact_rows, resolve_keys
+from starflow.plans.facts import fact_rows, merge_facts, resolve_keys
+from starflow.plans.pipeline import in_parallel
 from starflow.plans.reports import grouped_totals
 from starflow.plans.specs import DIM_DEALER, SALES_DIMENSIONS
-from starflow.sources.schemas import FACT_COLUMNS, FACT_KEYS, RAW_COLUMNS
+from starflow.sources.schemas import FACT_KEYS, RAW_COLUMNS
 
 
 def _dealers(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -117,11 +118,16 @@ def upsert_scd1_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact rows of the whole feed, taken as one delivery, replace the stored
-    fact rows sharing their four keys (NULL matching NULL)."""
-    raw = read_raw(spark, sf_dir)
+    fact rows sharing their four keys (NULL matching NULL). The dimensions
+    absorb the feed and are stored first, so the fact plan reads them as
+    tables instead of recomputing them."""
+    pipeline = new_pipeline(spark, "upsert_composite_key")
     stored = stored_gold(spark, sf_dir)
-    dims = {spec: merge_batch(stored[spec.name], raw, spec) for spec in SALES_DIMENSIONS}
-    return upsert_replace(stored["fact_sales"].select(*FACT_COLUMNS), fact_rows(raw, dims), FACT_KEYS)
+    pipeline.seed(stored)
+    raw = read_raw(spark, sf_dir)
+    in_parallel(lambda spec: pipeline.store.write(
+        merge_batch(pipeline.table(spec.name), raw, spec), spec.name), SALES_DIMENSIONS)
+    return merge_facts(pipeline.table("fact_sales"), fact_rows(raw, pipeline.dimensions()))
 
 
 def upsert_create_or_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -157,25 +157,26 @@ def dimension_integrity(dims: Mapping[str, DataFrame]) -> DataFrame:
 
 def fact_reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """One row comparing silver and fact row counts, revenue and units, with the
-    fact rows holding a NULL key."""
-    s = silver.agg(F.count(F.lit(1)).alias("silver_rows"),
-                   F.sum("Revenue").cast("long").alias("silver_revenue"),
-                   F.sum("Units_sold").cast("long").alias("silver_units"),
-                   F.lit(1).alias("_one"))
+    fact rows holding a NULL key. Each side is a one-row aggregate; they are
+    stacked and folded into one row, with no join."""
     any_null = F.lit(False)
     for k in FACT_KEYS:
         any_null = any_null | F.col(k).isNull()
+    names = ["silver_rows", "silver_revenue", "silver_units",
+             "fact_rows", "fact_revenue", "fact_units", "null_key_rows"]
+    s = silver.agg(F.count(F.lit(1)).alias("silver_rows"),
+                   F.sum("Revenue").cast("long").alias("silver_revenue"),
+                   F.sum("Units_sold").cast("long").alias("silver_units"))
     f = fact.agg(F.count(F.lit(1)).alias("fact_rows"),
                  F.sum("Revenue").cast("long").alias("fact_revenue"),
                  F.sum("Units_sold").cast("long").alias("fact_units"),
-                 F.count(F.when(any_null, 1)).alias("null_key_rows"),
-                 F.lit(1).alias("_one"))
-    return (s.join(f, "_one")
+                 F.count(F.when(any_null, 1)).alias("null_key_rows"))
+    stacked = s.unionByName(f, allowMissingColumns=True)
+    return (stacked.agg(*[F.max(c).alias(c) for c in names])
             .select("silver_rows", "fact_rows", "silver_revenue", "fact_revenue",
                     "silver_units", "fact_units", "null_key_rows"))
 
 
-
 def member_name_history(raw: DataFrame) -> DataFrame:
     """Every non-NULL name each branch and dealer was delivered under, with the
     first and last delivery that used it and its rows: the audit trail of the
