@@ -59,7 +59,11 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
         return ""
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{tag}"
-    writer.parquet(staging)
+    try:
+        writer.parquet(staging)
+    except Exception:
+        storage.remove_own_output(spark, staging)
+        raise
     previous = ""
     if storage.exists(spark, path):
         previous = f"{path.rstrip('/')}.previous-{tag}"

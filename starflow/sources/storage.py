@@ -39,3 +39,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the cluster's shared folder, unique per call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling step created itself and whose write
+    failed. Never called on a path that came from an argument or the data."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

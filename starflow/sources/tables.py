@@ -131,7 +131,12 @@ class TableStore:
         number = (max(taken) + 1) if taken else 1
         suffix = f"_load{load_id:08d}" if load_id is not None else ""
         path = f"{self.table_root(table)}/v{number:08d}{suffix}"
-        df.write.mode("errorifexists").parquet(path)
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        except Exception:
+            # This call created the folder; a failed write leaves nothing behind.
+            storage.remove_own_output(self.spark, path)
+            raise
         register_table(self.spark, self.qualified(table), path)
         return Version(number, load_id, path)
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starflow.sources import storage
 from starflow.sources.files import overwrite_parquet, query_files, read_parquet, write_partitions
 from starflow.sources.schemas import RAW_SCHEMA
 from starflow.sources.tables import TableStore, read_or_empty, write_external_table
@@ -26,6 +27,8 @@ def test_overwrite_replaces_and_a_failed_write_keeps_old_rows(spark, work_dir):
         overwrite_parquet(_failing(frame(spark, BATCH2)), path)
     assert Counter(map(tuple, read_parquet(spark, path, RAW_SCHEMA).collect())) == \
         Counter(map(tuple, frame(spark, BATCH1 + BATCH2).collect()))
+    leftovers = [n for n in storage.list_dir_names(spark, work_dir) if ".staging-" in n]
+    assert leftovers == []
 
 
 def test_partition_rewrite_is_repeatable(spark, work_dir):
@@ -46,7 +49,7 @@ def test_table_store_versions(spark, work_dir):
     assert store.current("sales") == first and store.applied_load("sales") == 1
     assert spark.table("gold_store_test.sales").count() == len(BATCH1)
     second = store.write(frame(spark, BATCH2), "sales", load_id=2)
-    assert second.number == first.number + 2 and store.applied_load("sales") == 2
+    assert second.number == first.number + 1 and store.applied_load("sales") == 2
     assert spark.table("gold_store_test.sales").count() == len(BATCH2)
     assert spark.read.parquet(first.path).count() == len(BATCH1)
 
