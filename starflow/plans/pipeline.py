@@ -122,8 +122,8 @@ class SalesPipeline:
                     tables: Sequence[str] = tuple(GOLD_TABLES), write_silver: bool = True,
                     force: bool = False) -> None:
         """Apply the deliveries ``load_ids`` (ascending) as one commit per table:
-        the silver partitions and the four dimensions, then the fact table,
-        which resolves its keys against the dimensions as committed.
+        the silver partitions, then the four dimensions (together), then the
+        fact table, which resolves its keys against the dimensions as committed.
 
         A table whose recorded delivery already covers the last of ``load_ids`` is
         skipped unless ``force``. Re-applying deliveries a table already holds
@@ -131,7 +131,14 @@ class SalesPipeline:
         """
         load_ids = sorted(load_ids)
         last = load_ids[-1]
-        rows = to_silver(raw.where(F.col("load_id").isin(load_ids)))
+        in_group = F.col("load_id").isin(load_ids)
+        if write_silver and (force or not self.is_applied(last, tables)):
+            # One scan of the feed per delivery lands it in silver; the
+            # dimensions and facts then read only that partition.
+            write_partitions(to_silver(raw.where(in_group)), self.silver_path, ["load_id"])
+            rows = self.silver().where(in_group)
+        else:
+            rows = to_silver(raw.where(in_group))
         pending = [spec for spec in SALES_DIMENSIONS
                    if spec.name in tables and (force or self.applied(spec.name) < last)]
 
@@ -141,16 +148,7 @@ class SalesPipeline:
                       else fold_deliveries(stored, rows, spec))
             self.store.write(merged, spec.name, load_id=last)
 
-        def step(item):
-            if item == "silver":
-                write_partitions(rows, self.silver_path, ["load_id"])
-            else:
-                merge_dimension(item)
-
-        # The silver partitions and the dimensions of a load do not depend on
-        # each other, so their jobs run together; the fact table waits for all.
-        silver = write_silver and (force or not self.is_applied(last, tables))
-        in_parallel(step, (["silver"] if silver else []) + pending)
+        in_parallel(merge_dimension, pending)
         if FACT_TABLE in tables and (force or self.applied(FACT_TABLE) < last):
             stored = self.store.read_or_empty(FACT_TABLE, FACT_SCHEMA)
             if len(load_ids) == 1:

@@ -43,8 +43,8 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     ensure_namespace(spark, namespace)
     escaped = path.replace("'", "\\'")
     if spark.catalog.tableExists(name):
+        # Setting the location also drops the cached file listing of the table.
         spark.sql(f"ALTER TABLE `{namespace}`.`{table}` SET LOCATION '{escaped}'")
-        spark.catalog.refreshTable(name)
     else:
         spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{escaped}'")
 
