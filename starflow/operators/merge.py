@@ -37,25 +37,22 @@ def upsert_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def upsert_replace(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                   broadcast_rows: int | None = None) -> DataFrame:
+                   broadcast: bool = False) -> DataFrame:
     """Composite-key upsert that replaces groups: every target row whose ``keys``
     equal those of any source row (NULL matching NULL) is removed, and all
     source rows are added, repeats kept. Measures are replaced, never added,
     and applying the same source twice equals applying it once.
 
-    With ``broadcast_rows`` the source is counted first; when it has at most
-    that many rows its keys are broadcast, so the (large) target streams
-    through the anti-join without being shuffled. Larger sources keep the
-    shuffled join.
+    ``broadcast`` is for callers that have checked the source's size: its keys
+    are then broadcast, so the (large) target streams through the anti-join
+    without being shuffled. Otherwise Spark chooses the join.
     """
     keys = list(keys)
     t = target.alias("t")
     # Repeated keys on the right side do not change an anti-join, so the source
     # keys are used as they are, without an extra aggregate and shuffle.
     s = source.select(*keys)
-    if broadcast_rows is not None and s.count() <= broadcast_rows:
-        s = F.broadcast(s)
-    s = s.alias("s")
+    s = (F.broadcast(s) if broadcast else s).alias("s")
     cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
     kept = t.join(s, cond, "left_anti")
     return kept.unionByName(source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c)

@@ -41,17 +41,23 @@ def fact_rows(rows: DataFrame, dims: Mapping[DimensionSpec, DataFrame],
 FACT_KEY_BROADCAST_ROWS = 250_000
 
 
-def merge_facts(stored: DataFrame, facts: DataFrame,
-                broadcast_rows: int | None = FACT_KEY_BROADCAST_ROWS) -> DataFrame:
+def merge_facts(stored: DataFrame, facts: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Replace every stored row sharing its four keys (NULL matching NULL) with a
-    batch row, and add the rest."""
+    batch row, and add the rest.
+
+    ``batch_rows`` is the counted size of the batch (one fact row per sales row,
+    so counting the sales rows is enough). At most ``FACT_KEY_BROADCAST_ROWS``
+    and the batch keys are broadcast; otherwise, or when the size is unknown,
+    Spark plans a shuffled join.
+    """
+    small = batch_rows is not None and batch_rows <= FACT_KEY_BROADCAST_ROWS
     return upsert_replace(stored.select(*FACT_COLUMNS), facts.select(*FACT_COLUMNS), FACT_KEYS,
-                          broadcast_rows=broadcast_rows)
+                          broadcast=small)
 
 
 def fold_fact_deliveries(stored: DataFrame, rows: DataFrame,
                          dims: Mapping[DimensionSpec, DataFrame],
-                         load_col: str = "load_id") -> DataFrame:
+                         load_col: str = "load_id", batch_rows: int | None = None) -> DataFrame:
     """Merge the deliveries in ``rows`` into ``stored`` one after another in
     ascending ``load_col``, in one set-based pass.
 
@@ -68,4 +74,4 @@ def fold_fact_deliveries(stored: DataFrame, rows: DataFrame,
     cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"l.{k}")) for k in FACT_KEYS]
     cond.append(F.col(f"f.{load_col}") == F.col("l._last"))
     survivors = f.join(last, cond, "left_semi")
-    return merge_facts(stored, survivors)
+    return merge_facts(stored, survivors, batch_rows)

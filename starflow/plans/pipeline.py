@@ -151,10 +151,13 @@ class SalesPipeline:
         in_parallel(merge_dimension, pending)
         if FACT_TABLE in tables and (force or self.applied(FACT_TABLE) < last):
             stored = self.store.read_or_empty(FACT_TABLE, FACT_SCHEMA)
+            # Counting the sales rows of the deliveries sizes the fact batch;
+            # for a silver partition Parquet answers it mostly from metadata.
+            batch_rows = rows.count()
             if len(load_ids) == 1:
-                merged = merge_facts(stored, fact_rows(rows, self.dimensions()))
+                merged = merge_facts(stored, fact_rows(rows, self.dimensions()), batch_rows)
             else:
-                merged = fold_fact_deliveries(stored, rows, self.dimensions())
+                merged = fold_fact_deliveries(stored, rows, self.dimensions(), batch_rows=batch_rows)
             self.store.write(merged, FACT_TABLE, load_id=last)
 
     def run_incremental(self, raw: DataFrame, tables: Sequence[str] = tuple(GOLD_TABLES),
