@@ -1,6 +1,6 @@
 """SCD Type 1 dimensions: first builds and ordered merges of deliveries.
 
-Key contract: a new member gets ``m+1, m+2, ...`` above the highest stored key
+Keys: a new member gets ``m+1, m+2, ...`` above the highest stored key
 ``m``, in ascending order of the lower-case hex MD5 of its business key, then of
 the key. Stored members keep their keys; members absent from a delivery stay.
 """
