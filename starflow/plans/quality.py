@@ -91,47 +91,58 @@ def member_name_conflicts(raw: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _unpivot(df: DataFrame, columns: Mapping[str, str], value: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per input row and entry of ``columns`` (dimension -> column):
+    ``dimension``, ``value`` and the ``keep`` columns. Lets one scan and one
+    shuffle serve all four dimensions."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias(value), *[F.col(k) for k in keep])
+                      for d, c in columns.items()])
+    return df.select(F.inline(pairs))
+
+
 def new_members_per_load(raw: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension and delivery: members first seen in that delivery that are
     not stored. Every delivery present appears, zero counts included."""
-    loads = raw.select("load_id").distinct()
-    parts = []
+    bks = {spec.name: spec.business_key for spec in SALES_DIMENSIONS}
+    first = (_unpivot(raw, bks, "bk", keep=("load_id",)).where(F.col("bk").isNotNull())
+             .groupBy("dimension", "bk").agg(F.min("load_id").alias("load_id")))
+    known = None
     for spec in SALES_DIMENSIONS:
-        bk = spec.business_key
-        first = (raw.where(F.col(bk).isNotNull()).groupBy(bk)
-                 .agg(F.min("load_id").alias("load_id")))
-        fresh = first.join(stored[spec.name].select(bk), bk, "left_anti")
-        counts = fresh.groupBy("load_id").agg(F.count(F.lit(1)).alias("new_members"))
-        parts.append(loads.join(counts, "load_id", "left")
-                     .select(F.lit(spec.name).alias("dimension"), "load_id",
-                             F.coalesce("new_members", F.lit(0)).cast("long").alias("new_members")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = stored[spec.name].select(F.lit(spec.name).alias("dimension"),
+                                        F.col(spec.business_key).alias("bk"))
+        known = part if known is None else known.unionByName(part)
+    counts = (first.join(known, ["dimension", "bk"], "left_anti")
+              .groupBy("dimension", "load_id").agg(F.count(F.lit(1)).alias("new_members")))
+    # Every (dimension, delivery) pair, from the distinct deliveries unpivoted.
+    grid = _unpivot(raw.select("load_id").distinct(), {d: "load_id" for d in bks}, "load_id")
+    return (grid.join(counts, ["dimension", "load_id"], "left")
+            .select("dimension", "load_id",
+                    F.coalesce("new_members", F.lit(0)).cast("long").alias("new_members")))
 
 
 def fact_orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension: fact rows, rows with a NULL key and rows whose key is not
-    in the dimension. Facts are pre-aggregated by key before the lookup."""
-    parts = []
+    in the dimension. One scan of the facts: keys are unpivoted and counted per
+    (dimension, key) before the lookup."""
+    keys = {spec.name: spec.key for spec in SALES_DIMENSIONS}
+    per_key = (_unpivot(fact, keys, "key").groupBy("dimension", "key")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    known = None
     for spec in SALES_DIMENSIONS:
-        key = spec.key
-        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        known = dims[spec.name].select(key).distinct().withColumn("_known", F.lit(True))
-        looked = per_key.join(known, key, "left")
-        parts.append(looked.agg(
-            F.sum("_n").alias("fact_rows"),
-            F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("null_keys"),
-            F.sum(F.when(F.col(key).isNotNull() & F.col("_known").isNull(), F.col("_n"))
-                  .otherwise(0)).alias("orphan_keys"))
-            .select(F.lit(spec.name).alias("dimension"),
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                      for c in ("fact_rows", "null_keys", "orphan_keys")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = (dims[spec.name].select(F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("key"))
+                .where(F.col("key").isNotNull()))
+        known = part if known is None else known.unionByName(part)
+    known = known.distinct().withColumn("_known", F.lit(True))
+    looked = per_key.join(known, ["dimension", "key"], "left")
+    counts = looked.groupBy("dimension").agg(
+        F.sum("_n").alias("fact_rows"),
+        F.sum(F.when(F.col("key").isNull(), F.col("_n")).otherwise(0)).alias("null_keys"),
+        F.sum(F.when(F.col("key").isNotNull() & F.col("_known").isNull(), F.col("_n"))
+              .otherwise(0)).alias("orphan_keys"))
+    names = fact.sparkSession.createDataFrame([(d,) for d in keys], "dimension string")
+    return (names.join(counts, "dimension", "left")
+            .select("dimension", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                   for c in ("fact_rows", "null_keys", "orphan_keys")]))
 
 
 def dimension_integrity(dims: Mapping[str, DataFrame]) -> DataFrame:
