@@ -74,21 +74,27 @@ def restated_fact_keys(raw: DataFrame) -> DataFrame:
             .where(F.col("n_loads") >= 2))
 
 
+def _member_names(raw: DataFrame) -> DataFrame:
+    """One row per raw row and member kind: ``member_type`` ('branch' or
+    'dealer'), ``business_key``, ``name`` and ``load_id``, from one scan."""
+    pairs = F.array(*[F.struct(F.lit(kind).alias("member_type"), F.col(key).alias("business_key"),
+                               F.col(name).alias("name"), F.col("load_id"))
+                      for kind, key, name in (("branch", "Branch_ID", "BranchName"),
+                                              ("dealer", "Dealer_ID", "DealerName"))])
+    return (raw.select(F.inline(pairs))
+            .where(F.col("business_key").isNotNull() & F.col("name").isNotNull()))
+
+
 def member_name_conflicts(raw: DataFrame) -> DataFrame:
     """Branches and dealers seen under two or more distinct non-NULL names.
     Distinct (key, name) pairs are aggregated first, so the name arrays only
     hold distinct names."""
-    parts = []
-    for member_type, key, name in (("branch", "Branch_ID", "BranchName"),
-                                   ("dealer", "Dealer_ID", "DealerName")):
-        pairs = (raw.where(F.col(key).isNotNull() & F.col(name).isNotNull())
-                 .select(F.col(key).alias("business_key"), F.col(name).alias("name")).distinct())
-        parts.append(pairs.groupBy("business_key")
-                     .agg(F.sort_array(F.collect_list("name")).alias("names"))
-                     .select(F.lit(member_type).alias("member_type"), "business_key", "names",
-                             F.size("names").cast("long").alias("n_names"))
-                     .where(F.col("n_names") >= 2))
-    return parts[0].unionByName(parts[1])
+    pairs = _member_names(raw).select("member_type", "business_key", "name").distinct()
+    return (pairs.groupBy("member_type", "business_key")
+            .agg(F.sort_array(F.collect_list("name")).alias("names"))
+            .select("member_type", "business_key", "names",
+                    F.size("names").cast("long").alias("n_names"))
+            .where(F.col("n_names") >= 2))
 
 
 def _unpivot(df: DataFrame, columns: Mapping[str, str], value: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -191,14 +197,7 @@ def fact_reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
 def member_name_history(raw: DataFrame) -> DataFrame:
     """Every non-NULL name each branch and dealer was delivered under, with the
     first and last delivery that used it and its rows: the audit trail of the
-    names an SCD Type 1 dimension overwrites. One partial aggregate per kind."""
-    parts = []
-    for member_type, key, name in (("branch", "Branch_ID", "BranchName"),
-                                   ("dealer", "Dealer_ID", "DealerName")):
-        parts.append(raw.where(F.col(key).isNotNull() & F.col(name).isNotNull())
-                     .groupBy(F.col(key).alias("business_key"), F.col(name).alias("name"))
-                     .agg(F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load"),
-                          F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(member_type).alias("member_type"), "business_key", "name",
-                             "first_load", "last_load", "row_count"))
-    return parts[0].unionByName(parts[1])
+    names an SCD Type 1 dimension overwrites. One scan, one partial aggregate."""
+    return (_member_names(raw).groupBy("member_type", "business_key", "name")
+            .agg(F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load"),
+                 F.count(F.lit(1)).alias("row_count")))
