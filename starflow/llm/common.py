@@ -34,10 +34,22 @@ def row_tag(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.xxhash64(F.col(id_col).isNull(), F.col(text_col))
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """Columns ``doc_id``, ``doc`` (the id, 0 when null), ``tag`` and ``text`` ('' when null)."""
+def identified(docs: DataFrame, *more: Column) -> DataFrame:
+    """Columns ``doc_id``, ``doc`` (the id, 0 when null), ``tag`` and ``text``
+    ('' when null) of each row, and ``more``."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"),
-                       row_tag().alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
+                       row_tag().alias("tag"), F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a row as one, named ``row``; their names can't clash."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` and ``tag`` are not in ``found``."""
+    rows = identified(docs, whole_row(docs)).select("doc", "tag", "row")
+    return rows.join(found.select("doc", "tag"), ["doc", "tag"], "left_anti").select("row.*")
 
 
 class WordHashes(dict):

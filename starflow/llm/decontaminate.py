@@ -59,7 +59,7 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id``, ``tag`` (see ``row_tag``), ``item_id``, ``start`` (first word
+    """``doc_id``, ``doc`` and ``tag`` (see ``identified``), ``item_id``, ``start`` (first word
     of the window) and ``similarity`` of the best window per document and item."""
     items = benchmark.select("item_id", words("text").alias("tokens")).select(
         "item_id", F.size("tokens").alias("length"), shingles(F.col("tokens")).alias("grams")).where(F.size("grams") > 0)
@@ -81,5 +81,5 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("part_print"))) <= RADIUS)
             .dropDuplicates(["doc", "tag", "item_id", "start"]))
     return (near.withColumn("similarity", similarity(F.col("part"), F.col("grams"))).where(F.col("similarity") >= threshold)
-            .groupBy("doc_id", "tag", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
-            .select("doc_id", "tag", "item_id", (-F.col("best.back")).alias("start"), F.col("best.similarity").alias("similarity")))
+            .groupBy("doc_id", "doc", "tag", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+            .select("doc_id", "doc", "tag", "item_id", (-F.col("best.back")).alias("start"), F.col("best.similarity").alias("similarity")))

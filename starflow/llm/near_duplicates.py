@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.common import WordHashes, identified, mix, stored
+from starflow.llm.common import WordHashes, identified, mix, stored, whole_row, without
 
 WORD = re.compile(r"\w+")
 BLOCK = 512  # classes of a family compared at once, on each side
@@ -188,3 +188,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     return signed.drop("bands").join(known, "set", "left").select(
         "doc_id", "doc", "tag", F.coalesce("head.doc", "doc").alias("group_id"), F.coalesce("head.tag", "tag").alias("group_tag"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("copies", F.lit(1)).alias("n_copies"))
+
+
+def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with only the first document of each near-duplicate group, once."""
+    found = stored(near_duplicates(docs, n, threshold).select("doc", "tag", "group_id", "group_tag"), "near-duplicates")
+    first = (F.col("doc") == F.col("group_id")) & (F.col("tag") == F.col("group_tag"))
+    repeated = stored(found.where(first).groupBy("doc", "tag").count().where("count > 1"), "repeated-rows")
+    kept = without(docs, found.where(~first).unionByName(repeated.select("doc", "tag"), allowMissingColumns=True))
+    if repeated.isEmpty():
+        return kept
+    again = identified(docs, whole_row(docs)).join(repeated, ["doc", "tag"]).dropDuplicates(["doc", "tag"]).select("row.*")
+    return kept.union(again)

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starflow.llm.common import whole_row
+
 WORDS = 1 << 16  # hashed words
 LEVELS = 12  # levels of each structure statistic
 STATISTICS = 9
@@ -140,6 +142,6 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 6000):
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 6000) -> DataFrame:
     """All rows and columns of ``docs`` as ``row``, with ``score`` from 0 to 1."""
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, folds, sample))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(whole_row(docs), F.coalesce("text", F.lit("")).alias("text"))
     kind = docs.schema.simpleString()
     return rows.mapInArrow(score_with(shared), f"row {kind}, score double")

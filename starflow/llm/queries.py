@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import decontaminate, near_duplicates, packing, quality, repeated_text, token_counts, url_filter
+from starflow.llm import (class_lm, decontaminate, main_text, near_duplicates, neighbours, packing, quality, repeated_text, token_counts,
+                          url_filter)
 from starflow.llm.common import read_table
 
 #: Hosts and path beginnings with a fixed verdict.
@@ -20,7 +21,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated 100-byte strings leaves of each document."""
     docs = read_table(spark, folder, "documents")
     return repeated_text.remove_repeats(docs, 100).select(
-        "doc_id", (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        "row.doc_id", (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -54,4 +55,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
-    return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("tag")
+    return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("doc", "tag")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document under a class-based language model."""
+    return class_lm.score_texts(read_table(spark, folder, "documents"), folds=10)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_pages(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.common import identified, mix, stored
+from starflow.llm.common import identified, mix, stored, whole_row
 
 GRAM = 20  # bytes hashed for an anchor
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two cover elements
@@ -255,19 +255,20 @@ def cut_texts(width: int):
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], b["tag"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                ["doc_id", "tag", "kept", "n_removed", "n_spans"])
+                [b["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                ["row", "kept", "n_removed", "n_spans"])
     return run
 
 
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``tag``
-    (see ``row_tag``), ``kept`` (the remaining bytes), ``n_removed`` and
+    """One row per row of ``docs`` (``doc_id``, ``text``): ``row`` (its columns
+    but for the text), ``kept`` (the remaining bytes), ``n_removed`` and
     ``n_spans`` (maximal removed runs)."""
     if width < 48:
         raise ValueError("width must be at least 48 bytes")
-    texts = identified(docs)
-    runs = stored(texts.mapInArrow(find_anchors(width), "doc long, tag long, start int, n int, anchor long"), "anchors")
+    rest = docs.drop("text")
+    texts = identified(docs, whole_row(rest))
+    runs = stored(texts.drop("row").mapInArrow(find_anchors(width), "doc long, tag long, start int, n int, anchor long"), "anchors")
     repeated = stored(runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1"), "repeated-anchors")
     marked = stored(
         runs.join(repeated, "anchor").groupBy("doc", "tag")
@@ -279,5 +280,5 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
              .mapInArrow(sort_buckets(width), "doc long, tag long, start int, n int")
              .groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "n")).alias("stay")))
     return (texts.join(marked, ["doc", "tag"], "left").join(first, ["doc", "tag"], "left")
-            .select("doc_id", "tag", "text", "marks", "stay")
-            .mapInArrow(cut_texts(width), "doc_id long, tag long, kept binary, n_removed long, n_spans long"))
+            .select("row", "text", "marks", "stay")
+            .mapInArrow(cut_texts(width), f"row {rest.schema.simpleString()}, kept binary, n_removed long, n_spans long"))

@@ -49,7 +49,7 @@ def test_matches_brute_force(spark, monkeypatch, crowded):
     texts = {}
     for doc_id, text in rows:
         texts.setdefault(doc_id, []).append(want[doc_id or 0, text or ""])
-    assert {k: sorted((bytes(r.kept), r.n_removed, r.n_spans) for r in got if r.doc_id == k) for k in texts} == \
+    assert {k: sorted((bytes(r.kept), r.n_removed, r.n_spans) for r in got if r.row.doc_id == k) for k in texts} == \
         {k: sorted(v) for k, v in texts.items()}
 
 
@@ -57,4 +57,4 @@ def test_empty_table_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, anchor string, marks int")
     assert remove_repeats(empty).count() == 0
     one = spark.createDataFrame([(1, "word " * 10, "a", 2)], empty.schema)
-    assert [(r.doc_id, bytes(r.kept)) for r in remove_repeats(one).collect()] == [(1, b"word " * 10)]
+    assert [(r.row.doc_id, bytes(r.kept)) for r in remove_repeats(one).collect()] == [(1, b"word " * 10)]
