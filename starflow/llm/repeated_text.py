@@ -36,7 +36,7 @@ from starflow.llm.common import identified, mix, stored, whole_row
 GRAM = 20  # bytes hashed for an anchor
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two cover elements
 CROWDED = 4096  # places of an anchor beyond which its strings are dealt out one by one
-BLOCK_BYTES = 4_000_000  # text sorted at once
+BLOCK_BYTES = 1_500_000  # text sorted at once
 LONGEST = 2048  # suffixes in one row
 SLICE = 1_000_000  # bytes hashed at once
 
@@ -134,56 +134,69 @@ def hash_of(part: bytes) -> int:
     return xxhash.xxh3_64_intdigest(part) - (1 << 63)
 
 
-def ranks(*keys: np.ndarray) -> np.ndarray:
-    """Numbers that are equal where all keys are equal, in the keys' order."""
-    if len(keys) == 1:
-        order = np.argsort(keys[0], kind="stable")
-    else:
-        order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for k in keys:
-        s = k[order]
-        new[1:] |= s[1:] != s[:-1]
+def ranks(key: np.ndarray) -> np.ndarray:
+    """Numbers that are equal where the keys are equal, in the keys' order."""
+    order = np.argsort(key)
+    values = key[order]
     out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(new)
+    out[order] = np.cumsum(np.append(False, values[1:] != values[:-1])[:len(order)])
     return out
 
 
 def cover_ranks(buf: np.ndarray, length: int) -> np.ndarray:
-    """At every sampled position, the rank of the ``length`` bytes from there."""
+    """At every sampled position, the rank of the ``length`` bytes from there
+    (a multiple of PERIOD, so that the bytes after a sampled string begin at
+    another one)."""
     n = len(buf)
     big = words_at(np.concatenate([buf, np.zeros(length + 8, np.uint8)]), ">u8")
-    sample = np.flatnonzero(np.isin(np.arange(n) % PERIOD, COVER))
+    sample = np.flatnonzero(np.tile(np.isin(np.arange(PERIOD), COVER), n // PERIOD + 1)[:n])
     rank = np.zeros(n + length + 8, np.int64)
     rank[sample] = ranks(big[sample] >> np.uint64(8)) + 1
-    have, most = PERIOD, length // PERIOD * PERIOD
-    while have < most:
-        step = min(have, most - have)
-        rank[sample] = ranks(rank[sample] * np.int64(n + 2) + rank[sample + step]) + 1
-        have += step
-    rank[sample] = ranks(rank[sample], big[sample + length - 8]) + 1
+    have, most = PERIOD, len(sample) + 2
+    while have < length:
+        key = rank[sample] * most
+        if 3 * have <= length and most ** 3 < 1 << 63:
+            key = (key + rank[sample + have]) * most + rank[sample + 2 * have]
+            have *= 3
+        else:
+            step = min(have, length - have)
+            key += rank[sample + step]
+            have += step
+        rank[sample] = ranks(key) + 1
     return rank
 
 
-def firsts(buf: np.ndarray, at: np.ndarray, order: np.ndarray, width: int) -> np.ndarray:
-    """Which of the suffixes at positions ``at`` of ``buf`` are, by ``order``,
-    the first with their ``width`` bytes."""
-    big = words_at(np.concatenate([buf, np.zeros(8, np.uint8)]), ">u8")
-    group = ranks(big[at], big[at + width - 8])
-    tied = np.flatnonzero(np.bincount(group)[group] > 1)
-    first = np.ones(len(at), bool)
+def firsts(buf: np.ndarray, off: np.ndarray, order: np.ndarray, width: int) -> np.ndarray:
+    """Which suffixes of the parts of ``buf`` (cut at ``off``) with ``width``
+    bytes or more are, by ``order``, the first with these bytes."""
+    count = np.diff(off) - width + 1
+    at = np.arange(count.sum()) + np.repeat(off[:-1] - np.cumsum(count) + count, count)
+    words = words_at(buf)
+    ends = mix(mix(words[at] + np.uint64(1)) ^ words[at + width - 16]) + words[at + width - 8]  # first 8 and last 16 bytes
+    by = np.argsort(ends)
+    same = ends[by][1:] == ends[by][:-1]
+    tie = np.zeros(len(at), bool)
+    tie[by[1:][same]] = tie[by[:-1][same]] = True
+    first, tied = ~tie, np.flatnonzero(tie)
     if not len(tied):
         return first
-    rank = cover_ranks(buf, width - 8)
-    at, order, group = at[tied], order[tied], group[tied]
+    part = np.repeat(np.arange(len(count)), count)
+    needed = np.bincount(part[tied], minlength=len(count)) > 0
+    moved = np.cumsum(np.where(needed, 0, np.diff(off)))  # bytes of parts without ties go
+    at, group, order = at[tied] - moved[part[tied]], ranks(ends[tied]), order[tied]
+    rank = cover_ranks(buf[np.repeat(needed, np.diff(off))], (width - PERIOD + 1) // PERIOD * PERIOD)
     residue, later = at % PERIOD, np.zeros(len(tied), bool)
     for a in range(PERIOD):
         for b in range(a, PERIOD):
             own = np.flatnonzero((residue == a) | (residue == b))
-            key, when = group[own] * np.int64(len(rank) + 1) + rank[at[own] + SHIFT[a, b]], order[own]
-            by = np.lexsort((when, key))
-            same = key[by][1:] == key[by][:-1]
-            later[own[by[1:][same]]] = True
+            if not len(own):
+                continue
+            key = group[own] * np.int64(len(rank) + 1) + rank[at[own] + SHIFT[a, b]]
+            by = np.argsort(key)
+            begin = np.flatnonzero(np.append(True, key[by][1:] != key[by][:-1]))
+            when = order[own[by]]
+            lowest = np.repeat(np.minimum.reduceat(when, begin), np.diff(np.append(begin, len(by))))
+            later[own[by[when > lowest]]] = True
     first[tied[later]] = False
     return first
 
@@ -191,14 +204,15 @@ def firsts(buf: np.ndarray, at: np.ndarray, order: np.ndarray, width: int) -> np
 def sort_block(rows: pa.Table, width: int) -> pa.RecordBatch:
     """First occurrences among the suffixes of whole buckets, as runs."""
     buf, off = flat_text(rows["part"].combine_chunks())
-    buf = buf[off[0]:off[-1]]
-    off = off - off[0]
+    buf, off = buf[off[0]:off[-1]], off - off[0]
     doc, tag, start = (rows[c].to_numpy() for c in ("doc", "tag", "start"))
     count = np.diff(off) - width + 1
     row = np.repeat(np.arange(len(count)), count)
     within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     place = start[row].astype(np.int64) + within
-    kept = firsts(buf, off[row] + within, (ranks(doc, tag)[row] << np.int64(32)) + place, width)
+    by, number = np.lexsort((tag, doc)), np.empty(len(doc), np.int64)
+    number[by] = np.cumsum(np.append(False, (doc[by][1:] != doc[by][:-1]) | (tag[by][1:] != tag[by][:-1])))
+    kept = firsts(buf, off, (number[row] << np.int64(32)) + place, width)
     row, place = row[kept], place[kept]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
