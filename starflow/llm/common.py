@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.session import shared_dir
+from starflow.sources.storage import remove_own_output
 
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MADE: set[str] = set()  # names of the folders that ``stored`` made
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +27,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     back: later steps neither recompute it nor lose it with an executor. Its
     shuffle files go as soon as it is written."""
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = f"{name}-{uuid.uuid4().hex}"
+    MADE.add(folder)
+    path = f"{shared_dir(spark)}/{folder}"
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
@@ -35,6 +39,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(df: DataFrame) -> None:
+    """Deletes the folder of a table that ``stored`` made in this process, once
+    nothing reads it."""
+    for folder in {f.rpartition("/")[0] for f in df.inputFiles()}:
+        if folder.rpartition("/")[2] in MADE:
+            remove_own_output(df.sparkSession, folder)
+
+
 def row_tag(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Second half of a document row's identity, beside its id.
 

@@ -15,6 +15,7 @@ The work is a suffix sort, cut to the suffixes that can matter:
    So no comparison reads more than a few values and memory is bounded by the
    block. An anchor that very many places share is dealt out once more, by the
    whole string.
+   Later copies of whole documents are found by their hash and left out here.
 3. The first of each set of equal suffixes stays; all others are removed.
 
 Null texts count as empty. Rows equal in id and text are one document and get
@@ -31,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.common import identified, mix, stored, whole_row
+from starflow.llm.common import identified, mix, remove_stored, stored, whole_row
 
 GRAM = 20  # bytes hashed for an anchor
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two cover elements
@@ -197,7 +198,7 @@ def firsts(buf: np.ndarray, off: np.ndarray, order: np.ndarray, width: int) -> n
             when = order[own[by]]
             lowest = np.repeat(np.minimum.reduceat(when, begin), np.diff(np.append(begin, len(by))))
             later[own[by[when > lowest]]] = True
-    first[tied[later]] = False
+    first[tied[~later]] = True
     return first
 
 
@@ -244,13 +245,18 @@ def sort_buckets(width: int):
     return run
 
 
+def total(runs: pa.ListScalar) -> int:
+    """How many suffixes the runs hold."""
+    return int(runs.values.field("n").to_numpy().sum())
+
+
 def cut_texts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             kept, removed, spans = [], [], []
             for text, marks, stay in zip(b["text"], b["marks"], b["stay"]):
                 data = text.as_buffer().to_pybytes()
-                if not marks.is_valid:
+                if not marks.is_valid or stay.is_valid and total(marks) == total(stay):
                     kept.append(data), removed.append(0), spans.append(0)
                     continue
                 depth = np.zeros(len(data) + 1, np.int32)
@@ -284,11 +290,15 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     texts = identified(docs, whole_row(rest))
     runs = stored(texts.drop("row").mapInArrow(find_anchors(width), "doc long, tag long, start int, n int, anchor long"), "anchors")
     repeated = stored(runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1"), "repeated-anchors")
-    marked = stored(
-        runs.join(repeated, "anchor").groupBy("doc", "tag")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "n", "anchor", (F.col("places") > CROWDED).alias("crowded")))).alias("marks")),
-        "repeated-places")
-    first = (texts.join(marked, ["doc", "tag"])
+    marked = runs.join(repeated, "anchor").groupBy("doc", "tag").agg(F.sort_array(
+        F.collect_set(F.struct("start", "n", "anchor", (F.col("places") > CROWDED).alias("crowded")))).alias("marks"))
+    size = F.octet_length("text")
+    known = texts.select("doc", "tag", size.alias("size")).where(size >= width)
+    copied = stored(known.groupBy("tag", "size").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("last > original"), "copied")
+    copies = stored(known.join(copied, ["tag", "size"]).where("doc > original").select("doc", "tag").distinct(), "copies")
+    marked = stored(marked.join(copies.withColumn("copy", F.lit(True)), ["doc", "tag"], "left"), "repeated-places")
+    remove_stored(runs)
+    first = (texts.join(marked.where("copy is null").drop("copy"), ["doc", "tag"])
              .mapInArrow(emit_suffixes(width), "bucket long, part binary, doc long, tag long, start int")
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(sort_buckets(width), "doc long, tag long, start int, n int")
