@@ -298,11 +298,12 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     copies = stored(known.join(copied, ["tag", "size"]).where("doc > original").select("doc", "tag").distinct(), "copies")
     marked = stored(marked.join(copies.withColumn("copy", F.lit(True)), ["doc", "tag"], "left"), "repeated-places")
     remove_stored(runs)
-    first = (texts.join(marked.where("copy is null").drop("copy"), ["doc", "tag"])
-             .mapInArrow(emit_suffixes(width), "bucket long, part binary, doc long, tag long, start int")
-             .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(sort_buckets(width), "doc long, tag long, start int, n int")
-             .groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "n")).alias("stay")))
+    first = stored(
+        texts.join(marked.where("copy is null").drop("copy"), ["doc", "tag"])
+        .mapInArrow(emit_suffixes(width), "bucket long, part binary, doc long, tag long, start int")
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(sort_buckets(width), "doc long, tag long, start int, n int")
+        .groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "n")).alias("stay")), "first-places")
     return (texts.join(marked, ["doc", "tag"], "left").join(first, ["doc", "tag"], "left")
             .select("row", "text", "marks", "stay")
             .mapInArrow(cut_texts(width), f"row {rest.schema.simpleString()}, kept binary, n_removed long, n_spans long"))
