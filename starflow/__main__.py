@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit --py-files starflow.zip -m starflow <command> ...``
+"""Command line: ``spark-submit --py-files starflow.zip starflow/__main__.py <command> ...``
 or ``python -m starflow <command> ...``.
 
 Commands:

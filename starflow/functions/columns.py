@@ -37,7 +37,7 @@ def sale_date(date_id: str | Column) -> Column:
     """Calendar date of a ``DT`` + ``yyyymmdd`` key; NULL for any other shape
     or an impossible date."""
     c = _col(date_id)
-    return F.when(c.rlike("^DT[0-9]{8}$"),
+    return F.when(c.rlike(r"^DT[0-9]{8}\z"),
                   F.try_to_date(F.substring(c, 3, 8), "yyyyMMdd"))
 
 

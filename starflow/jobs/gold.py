@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.jobs import new_pipeline, read_raw, stored_gold
-from starflow.plans.pipeline import SalesPipeline
+from starflow.plans.pipeline import SalesPipeline, delivery_numbers
 from starflow.plans import quality, reports
 from starflow.plans.dimensions import build_dimension
 from starflow.plans.facts import fact_rows
@@ -87,7 +87,7 @@ def _incremental(spark: SparkSession, sf_dir: str, job: str, tables: list[str],
 
 
 def _dimension_incremental(spark: SparkSession, sf_dir: str, spec: DimensionSpec) -> DataFrame:
-    pipeline = _incremental(spark, sf_dir, f"{spec.name}_incremental", [spec.name], False, None)
+    pipeline = _incremental(spark, sf_dir, f"{spec.name}_incremental", [spec.name], False)
     return pipeline.table(spec.name).select(*spec.columns)
 
 
@@ -108,10 +108,30 @@ def dim_date_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fact_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pipeline = _incremental(spark, sf_dir, "fact_sales_incremental", GOLD_TABLES, False, None)
+    pipeline = _incremental(spark, sf_dir, "fact_sales_incremental", GOLD_TABLES, False)
     return pipeline.table(FACT_TABLE).select(*FACT_COLUMNS)
 
 
+def fact_incremental_catchup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored fact table after a backlog of deliveries merged in one commit."""
+    pipeline = _incremental(spark, sf_dir, "fact_incremental_catchup", GOLD_TABLES, False, None)
+    return pipeline.table(FACT_TABLE).select(*FACT_COLUMNS)
+
+
+def gold_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored star after deliveries that arrive out of order: every fifth
+    one comes last. Facts carry business keys and current names, which do not
+    depend on the order of arrival."""
+    pipeline, raw = new_pipeline(spark, "gold_late_delivery"), read_raw(spark, sf_dir)
+    pipeline.seed(stored_gold(spark, sf_dir))
+    for load in sorted(delivery_numbers(raw), key=lambda k: (k % 5 == 0, k)):
+        pipeline.run_incremental(raw, load_ids=[load], write_silver=False)
+    rows = pipeline.table(FACT_TABLE)
+    for spec, dimension in pipeline.dimensions().items():
+        rows = rows.join(dimension, spec.key, "left")
+    return rows.select("Revenue", "Units_sold", "Unit_price", "Branch_ID", "BranchName", "Dealer_ID", "DealerName", "Model_ID", "Date_ID")
+
+
 def gold_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivery applied in order to silver and the stored star; returns
     each dataset's row count after the last delivery."""

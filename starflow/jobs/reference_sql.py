@@ -496,6 +496,7 @@ REFERENCE_SQL = {
     "dim_dealer_incremental": DIM_DEALER_INCREMENTAL_SQL,
     "dim_date_incremental": DIM_DATE_INCREMENTAL_SQL,
     "fact_sales_incremental": FACT_SALES_INCREMENTAL_SQL,
+    "fact_incremental_catchup": FACT_SALES_INCREMENTAL_SQL,
     "gold_incremental_load": GOLD_INCREMENTAL_LOAD_SQL,
     "gold_load_replay": GOLD_LOAD_REPLAY_SQL,
     "revenue_by_category_year": REVENUE_BY_CATEGORY_YEAR_SQL,

@@ -4,8 +4,10 @@ then the fact table, each stored before the next step reads it.
 The silver folder is partitioned by delivery (``load_id``), so an incremental
 run adds or replaces one delivery's partition and a rerun of that delivery
 replaces the same partition. Gold tables live in a :class:`TableStore`; each
-version records the last delivery it contains, which makes every step safe to
-repeat: a restarted run skips what is recorded and redoes the rest.
+version records the deliveries it contains, which makes every step safe to
+repeat: a restarted run skips what is recorded and redoes the rest. A delivery
+that arrives late is merged together with the later ones already applied, so it
+is not lost and newer data still wins.
 """
 
 from __future__ import annotations
@@ -37,6 +39,12 @@ def in_parallel(fn, items) -> None:
             done.result()
 
 
+def delivery_numbers(raw: DataFrame) -> list[int]:
+    """The delivery numbers of a feed, ascending."""
+    rows = raw.select("load_id").where(F.col("load_id").isNotNull()).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
 class SalesPipeline:
     """The sales star under one storage root.
 
@@ -98,72 +106,74 @@ class SalesPipeline:
     # -- full refresh --------------------------------------------------------
     def full_refresh(self, raw: DataFrame) -> DataFrame:
         """Rebuild silver and gold from the whole raw feed; stored gold tables are
-        replaced, not read. Each table records the last delivery of the feed, so
-        a later incremental run only applies newer deliveries. Returns the row
-        count of each written dataset."""
+        replaced, not read. Each table records the deliveries of the feed, so a
+        later incremental run only applies others. Returns the row count of each
+        written dataset."""
         self.ensure_namespaces()
-        last = raw.agg(F.max("load_id")).collect()[0][0]
-        overwrite_parquet(to_silver(raw), self.silver_path, partition_by=["load_id"],
-                          keep_previous=False)
+        loads = delivery_numbers(raw)
+        overwrite_parquet(to_silver(raw), self.silver_path, partition_by=["load_id"])
         silver = self.silver()
-        in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name, load_id=last),
+        in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name, loads),
                     SALES_DIMENSIONS)
-        self.store.write(fact_rows(silver, self.dimensions()), FACT_TABLE, load_id=last)
+        self.store.write(fact_rows(silver, self.dimensions()), FACT_TABLE, loads)
         return self.row_counts()
 
     # -- incremental ---------------------------------------------------------
-    def applied(self, table: str) -> int:
-        return self.store.applied_load(table) or 0
-
     def is_applied(self, load_id: int, tables: Sequence[str] = tuple(GOLD_TABLES)) -> bool:
-        return all(self.applied(t) >= load_id for t in tables)
+        return all(load_id in self.store.applied_loads(t) for t in tables)
 
     def apply_loads(self, raw: DataFrame, load_ids: Sequence[int],
                     tables: Sequence[str] = tuple(GOLD_TABLES), write_silver: bool = True,
                     force: bool = False) -> None:
-        """Apply the deliveries ``load_ids`` (ascending) as one commit per table:
-        the silver partitions, then the four dimensions (together), then the
-        fact table, which resolves its keys against the dimensions as committed.
-
-        A table whose recorded delivery already covers the last of ``load_ids`` is
-        skipped unless ``force``. Re-applying deliveries a table already holds
-        gives the same table, so a partly applied group is simply redone.
+        """Apply the deliveries ``load_ids`` as one commit per table: the silver
+        partitions, then the four dimensions (together), then the fact table,
+        which resolves its keys against the dimensions as committed.
+
+        A table that holds all of ``load_ids`` is skipped unless ``force``.
+        Re-applying deliveries a table already holds gives the same table, so a
+        partly applied group is simply redone. Deliveries later than one of
+        ``load_ids`` that a table already holds are merged again with it; their
+        rows come from silver, or from ``raw`` when silver is not written.
         """
-        load_ids = sorted(load_ids)
-        last = load_ids[-1]
-        in_group = F.col("load_id").isin(load_ids)
-        if write_silver and (force or not self.is_applied(last, tables)):
+        group = set(load_ids)
+        applied = {t: self.store.applied_loads(t) for t in tables}
+        pending = [t for t in tables if force or not group <= applied[t]]
+        if not pending:
+            return
+        if write_silver:
             # One scan of the feed per delivery lands it in silver; the
             # dimensions and facts then read only that partition.
-            write_partitions(to_silver(raw.where(in_group)), self.silver_path, ["load_id"])
-            rows = self.silver().where(in_group)
-        else:
-            rows = to_silver(raw.where(in_group))
-        pending = [spec for spec in SALES_DIMENSIONS
-                   if spec.name in tables and (force or self.applied(spec.name) < last)]
+            write_partitions(to_silver(raw.where(F.col("load_id").isin(sorted(group)))), self.silver_path, ["load_id"])
+        source = self.silver() if write_silver else to_silver(raw)
+
+        def batch(table: str) -> tuple[DataFrame, int]:
+            merged = group | {k for k in applied[table] if k > min(group)}
+            return source.where(F.col("load_id").isin(sorted(merged))), len(merged)
 
         def merge_dimension(spec):
+            rows, deliveries = batch(spec.name)
             stored = self.store.read_or_empty(spec.name, spec.schema)
-            merged = (merge_batch(stored, rows, spec) if len(load_ids) == 1
-                      else fold_deliveries(stored, rows, spec))
-            self.store.write(merged, spec.name, load_id=last)
+            merged = merge_batch(stored, rows, spec) if deliveries == 1 else fold_deliveries(stored, rows, spec)
+            self.store.write(merged, spec.name, applied[spec.name] | group)
 
-        in_parallel(merge_dimension, pending)
-        if FACT_TABLE in tables and (force or self.applied(FACT_TABLE) < last):
+        in_parallel(merge_dimension, [spec for spec in SALES_DIMENSIONS if spec.name in pending])
+        if FACT_TABLE in pending:
+            rows, deliveries = batch(FACT_TABLE)
             stored = self.store.read_or_empty(FACT_TABLE, FACT_SCHEMA)
             # Counting the sales rows of the deliveries sizes the fact batch;
             # for a silver partition Parquet answers it mostly from metadata.
             batch_rows = rows.count()
-            if len(load_ids) == 1:
+            if deliveries == 1:
                 merged = merge_facts(stored, fact_rows(rows, self.dimensions()), batch_rows)
             else:
                 merged = fold_fact_deliveries(stored, rows, self.dimensions(), batch_rows=batch_rows)
-            self.store.write(merged, FACT_TABLE, load_id=last)
+            self.store.write(merged, FACT_TABLE, applied[FACT_TABLE] | group)
 
     def run_incremental(self, raw: DataFrame, tables: Sequence[str] = tuple(GOLD_TABLES),
                         write_silver: bool = True, loads_per_commit: int | None = 1,
                         load_ids: Iterable[int] | None = None) -> None:
-        """Apply every delivery of ``raw`` in ascending ``load_id``.
+        """Apply every delivery of ``raw`` (or those in ``load_ids``) in ascending
+        ``load_id``.
 
         With ``loads_per_commit=1`` each delivery is merged and committed on its
         own. A larger value, or ``None`` for the whole backlog, catches up with
@@ -173,8 +183,7 @@ class SalesPipeline:
         """
         self.ensure_namespaces()
         if load_ids is None:
-            load_ids = [r[0] for r in raw.select("load_id").distinct()
-                        .where(F.col("load_id").isNotNull()).orderBy("load_id").collect()]
+            load_ids = delivery_numbers(raw)
         pending = [k for k in sorted(load_ids) if not self.is_applied(k, tables)]
         step = loads_per_commit or max(1, len(pending))
         for i in range(0, len(pending), step):
@@ -191,8 +200,7 @@ class SalesPipeline:
         """
         self.ensure_namespaces()
         if load_ids is None:
-            load_ids = [r[0] for r in raw.select("load_id").distinct()
-                        .where(F.col("load_id").isNotNull()).orderBy("load_id").collect()]
+            load_ids = delivery_numbers(raw)
         pairs: dict[str, list[tuple[int, str, str]]] = {t: [] for t in GOLD_TABLES}
         for k in sorted(load_ids):
             self.apply_loads(raw, [k])

@@ -20,7 +20,7 @@ RAW_RULES = {
     "null_revenue": lambda: F.col("Revenue").isNull(),
     "null_units": lambda: F.col("Units_sold").isNull(),
     "zero_units": lambda: F.col("Units_sold") == 0,
-    "year_mismatch": lambda: (F.col("Year").isNotNull() & F.col("Date_ID").rlike("^DT[0-9]{8}$")
+    "year_mismatch": lambda: (F.col("Year").isNotNull() & F.col("Date_ID").rlike(r"^DT[0-9]{8}\z")
                               & (F.col("Year") != F.substring("Date_ID", 3, 4).cast("int"))),
 }
 

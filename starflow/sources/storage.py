@@ -47,3 +47,34 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False, and nothing changed, when it exists already.
+    Only one of several writers succeeds, so the file can reserve a name."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or '' when it does not exist."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

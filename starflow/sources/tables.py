@@ -3,17 +3,19 @@ immutable versions.
 
 Stock Spark cannot ``MERGE`` into a Parquet table, and overwriting a folder that
 the same plan reads deletes the input. So each write of a table goes to a new
-folder ``<root>/<namespace>/<table>/v<number>[_load<id>]``, and the catalog
+folder ``<root>/<namespace>/<table>/v<number>``, and the catalog
 entry is pointed at it once the write has committed (Spark's ``_SUCCESS``
 marker). Readers therefore see either the previous version or the new one,
 never a partial one, and a failed write leaves the previous version in place.
-The optional ``load<id>`` suffix records the last raw delivery a version
-contains, which is how a restarted run knows what it already applied.
+A small file ``_applied/v<number>``, created before the version, lists the raw
+deliveries that the version contains, which is how a restarted run knows what it
+already applied. Creating it also reserves the number for one writer.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,12 @@ from pyspark.sql.types import StructType
 
 from starflow.sources import storage
 
-_VERSION = re.compile(r"^v(\d{8})(?:_load(\d+))?$")
+_VERSION = re.compile(r"v(\d{8})")
 
 
 @dataclass(frozen=True)
 class Version:
     number: int
-    load_id: int | None
     path: str
 
 
@@ -86,11 +87,9 @@ class TableStore:
         found = []
         base = self.table_root(table)
         for name in storage.list_dir_names(self.spark, base):
-            m = _VERSION.match(name)
-            if not m:
-                continue
-            load = int(m.group(2)) if m.group(2) is not None else None
-            found.append(Version(int(m.group(1)), load, f"{base}/{name}"))
+            m = _VERSION.fullmatch(name)
+            if m:
+                found.append(Version(int(m.group(1)), f"{base}/{name}"))
         found.sort(key=lambda v: v.number)
         if committed:
             found = [v for v in found if storage.exists(self.spark, f"{v.path}/_SUCCESS")]
@@ -104,10 +103,14 @@ class TableStore:
                 return version
         return None
 
-    def applied_load(self, table: str) -> int | None:
-        """The last raw delivery recorded in the current version, if any."""
+    def _record(self, table: str, number: int) -> str:
+        return f"{self.table_root(table)}/_applied/v{number:08d}"
+
+    def applied_loads(self, table: str) -> frozenset[int]:
+        """The raw deliveries that the current version contains, in whatever
+        order they were applied."""
         cur = self.current(table)
-        return cur.load_id if cur else None
+        return frozenset(map(int, storage.read_text(self.spark, self._record(table, cur.number)).split())) if cur else frozenset()
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The current version, read by path, so the frame keeps seeing this
@@ -125,20 +128,22 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, table: str, load_id: int | None = None) -> Version:
-        """Write ``df`` as the next version and point the catalog at it."""
-        taken = [v.number for v in self.versions(table, committed=False)]
-        number = (max(taken) + 1) if taken else 1
-        suffix = f"_load{load_id:08d}" if load_id is not None else ""
-        path = f"{self.table_root(table)}/v{number:08d}{suffix}"
+    def write(self, df: DataFrame, table: str, loads: Iterable[int] = ()) -> Version:
+        """Write ``df`` as the next version, which contains the deliveries
+        ``loads``, and point the catalog at it."""
+        taken = self.versions(table, committed=False)
+        number, applied = (taken[-1].number if taken else 0) + 1, " ".join(map(str, sorted(loads)))
+        while not storage.create_text(self.spark, self._record(table, number), applied):
+            number += 1
+        path = f"{self.table_root(table)}/v{number:08d}"
         try:
             df.write.mode("errorifexists").parquet(path)
         except Exception:
-            # This call created the folder; a failed write leaves nothing behind.
+            # The number is this call's own, and so is what it has written.
             storage.remove_own_output(self.spark, path)
             raise
         register_table(self.spark, self.qualified(table), path)
-        return Version(number, load_id, path)
+        return Version(number, path)
 
     def attach(self, tables: list[str]) -> None:
         """Register the current version of each table in this session's catalog,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starflow.plans.pipeline import SalesPipeline
-from starflow.plans.specs import GOLD_TABLES
 from starflow.sources import storage
 from starflow.sources.files import read_parquet, write_partitions
 from starflow.sources.schemas import RAW_SCHEMA
@@ -43,14 +42,9 @@ class GoldStream:
                       if n.startswith("load_id=") and n != "load_id=__HIVE_DEFAULT_PARTITION__")
 
     def _apply_complete(self, through: int | None) -> None:
-        applied = min(self.pipeline.applied(t) for t in GOLD_TABLES)
-        complete = [k for k in self.staged_loads()
-                    if k > applied and (through is None or k < through)]
+        complete = [k for k in self.staged_loads() if through is None or k < through]
         if complete:
-            # All loads a trigger completes are merged in one pass per table,
-            # which equals applying them one by one in load order.
-            self.pipeline.run_incremental(self.staged(), load_ids=complete, write_silver=False,
-                                          loads_per_commit=None)
+            self.pipeline.run_incremental(self.staged(), load_ids=complete, write_silver=False)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),

@@ -81,7 +81,7 @@ def test_incremental_matches_one_load_at_a_time(spark, work_dir, seed, mode, per
     for name in [s.name for s in SALES_DIMENSIONS] + [FACT_TABLE]:
         assert table_rows(p, name) == expected_rows(expected, name), (mode, name)
     assert p.silver().count() == len(feed)
-    assert all(p.applied(t) == 5 for t in [s.name for s in SALES_DIMENSIONS] + [FACT_TABLE])
+    assert all(p.store.applied_loads(t) == {1, 2, 3, 4, 5} for t in [s.name for s in SALES_DIMENSIONS] + [FACT_TABLE])
 
 
 def test_full_refresh_is_repeatable(spark, work_dir):
@@ -137,3 +137,29 @@ def test_new_session_reads_the_same_tables(spark, work_dir):
     again.attach(["dim_dealer", FACT_TABLE])
     assert Counter(map(tuple, spark.table(again.qualified("dim_dealer")).collect())) == table_rows(p, "dim_dealer")
     assert spark.table(again.qualified(FACT_TABLE)).columns == FACT_COLUMNS
+
+
+def test_late_deliveries_are_merged_in_order(spark, work_dir):
+    """Deliveries 0 to 3, arriving as 2, 3, 0, 1: all rows and attributes are as
+    in order; only new members' surrogate keys differ, and none ever changes."""
+    feed = [(*r[:9], r[9] - 1, r[10]) for r in random_feed(6, loads=4)]
+    raw = spark.createDataFrame(feed, RAW_SCHEMA)
+    ordered, late = new_pipeline(spark, work_dir, "ordered"), new_pipeline(spark, work_dir, "late")
+    for p in (ordered, late):
+        seed_store(spark, p)
+    ordered.run_incremental(raw)
+    given = {}
+    for k in (2, 3, 0, 1):
+        late.run_incremental(raw.where(f"load_id = {k}"))
+        for spec in SALES_DIMENSIONS:
+            keys = {r[spec.business_key]: r[spec.key] for r in late.table(spec.name).collect()}
+            assert given.get(spec.name, {}).items() <= keys.items()
+            given[spec.name] = keys
+
+    def plain(p):
+        dims = {s: {r[s.key]: tuple(r[c] for c in s.columns if c != s.key) for r in p.table(s.name).collect()} for s in SALES_DIMENSIONS}
+        facts = Counter((r.Revenue, r.Units_sold, r.Unit_price, *(dims[s].get(r[s.key]) for s in SALES_DIMENSIONS))
+                        for r in p.table(FACT_TABLE).collect())
+        return {s.name: Counter(d.values()) for s, d in dims.items()}, facts
+    assert plain(late) == plain(ordered)
+    assert late.store.applied_loads(FACT_TABLE) == {0, 1, 2, 3} and late.silver().count() == len(feed)

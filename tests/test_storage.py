@@ -42,14 +42,14 @@ def test_partition_rewrite_is_repeatable(spark, work_dir):
 def test_table_store_versions(spark, work_dir):
     store = TableStore(spark, work_dir, "gold_store_test")
     df = frame(spark, BATCH1)
-    first = store.write(df, "sales", load_id=1)
+    first = store.write(df, "sales", loads=[1])
     with pytest.raises(Exception):
-        store.write(_failing(frame(spark, BATCH2)), "sales", load_id=2)
+        store.write(_failing(frame(spark, BATCH2)), "sales", loads=[2])
     # The failed version never committed, so readers keep the first one.
-    assert store.current("sales") == first and store.applied_load("sales") == 1
+    assert store.current("sales") == first and store.applied_loads("sales") == {1}
     assert spark.table("gold_store_test.sales").count() == len(BATCH1)
-    second = store.write(frame(spark, BATCH2), "sales", load_id=2)
-    assert second.number == first.number + 1 and store.applied_load("sales") == 2
+    second = store.write(frame(spark, BATCH2), "sales", loads=[2])
+    assert second.number > first.number and store.applied_loads("sales") == {2}
     assert spark.table("gold_store_test.sales").count() == len(BATCH2)
     assert spark.read.parquet(first.path).count() == len(BATCH1)
 
