@@ -7,8 +7,8 @@ machine adds a weight per feature and, for every pair of features, the product
 of their low-rank vectors. The pair sum takes linear time: half the difference
 between the square of the sum and the sum of the squares.
 
-It is trained on a bounded sample of the labelled rows (``sample`` of them, by
-hash of the id) and scores every row. Empty and null texts have structure
+It is trained on a bounded sample of the labelled documents (``sample`` of them,
+by hash of the id; an id that repeats gives one text) and scores every row. Empty and null texts have structure
 features only. Repeated rows repeat. Rows without a label, or with a null one,
 are scored but not learned from; without any usable label all scores are the
 base rate of 0.5. An empty table gives an empty result.
@@ -130,8 +130,8 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 6000):
     """A model for the label ``quality``, learned from documents outside fold 0."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     chosen = known.where(fold(folds) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("text", "label").mapInArrow(extract, "index array<long>, value array<double>, label double").toArrow())
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = (texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label")).select("text", "label").mapInArrow(extract, "index array<long>, value array<double>, label double").toArrow())
     if not rows.num_rows:
         return None
     pairs = [(i.values.to_numpy(), v.values.to_numpy()) for i, v in zip(rows["index"], rows["value"])]
