@@ -65,12 +65,12 @@ KIND = np.array([4 if c in b" \t\n\r\v\f" else 2 if c in b"0123456789" else 1 if
 
 
 def features(text: bytes, slots: WordSlots) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers and values of a text; the values' squares sum to about 2."""
+    """Distinct feature numbers and their values; the values' squares sum to about 2."""
     words = Counter(text.lower().split())
     total = sum(words.values())
     stats = structure(text, words, total)
-    index = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
-    value = np.sqrt(np.fromiter(words.values(), np.float64, len(words)) / max(total, 1))
+    index, place = np.unique(np.fromiter(map(slots.__getitem__, words), np.int64, len(words)), return_inverse=True)
+    value = np.sqrt(np.bincount(place, np.fromiter(words.values(), np.float64, len(words)), len(index)) / max(total, 1))
     level = [WORDS + k * (LEVELS + 1) + int(round(max(s, 0) * LEVELS)) for k, s in enumerate(stats)]
     return np.append(index, level), np.append(value, np.full(len(level), 1 / 3))
 
@@ -100,10 +100,10 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
             slope = 1 / (1 + np.exp(-np.clip(m, -30, 30))) - labels[i]
             g_w = slope * value + decay * weight[index]
             g_v = slope * x * (total - v * x) + decay * v
-            np.add.at(seen_w, index, g_w ** 2)
-            np.add.at(seen_v, index, g_v ** 2)
-            np.add.at(weight, index, -rate * g_w / np.sqrt(seen_w[index]))
-            np.add.at(vectors, index, -rate * g_v / np.sqrt(seen_v[index]))
+            seen_w[index] += g_w ** 2
+            seen_v[index] += g_v ** 2
+            weight[index] -= rate * g_w / np.sqrt(seen_w[index])
+            vectors[index] = v - rate * g_v / np.sqrt(seen_v[index])
             bias -= 0.01 * slope
     return bias, weight, vectors
 
