@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.jobs import read_raw, read_stored, stored_gold
 from starflow.plans import quality
 from starflow.sources.schemas import RAW_COLUMNS
 from starflow.sources.storage import new_run_dir
+from starflow.sources.tables import write_external_table
 
 
 def bronze_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the raw rows that break a rule, with the reasons, in a
-    quarantine folder; the valid rows pass on unchanged. Returns the
-    quarantined rows read back."""
+    quarantine table; the valid rows pass on unchanged. Returns the
+    quarantined rows read back by table name."""
     root = new_run_dir(spark, "bronze_quarantine")
     bad, good = quality.split_quarantine(read_raw(spark, sf_dir))
-    bad.write.parquet(f"{root}/quarantine")
+    name = f"bronze_{uuid.uuid4().hex[:8]}.car_sales_quarantine"
+    quarantined = write_external_table(bad, name, f"{root}/quarantine")
     good.write.parquet(f"{root}/valid")
-    return spark.read.parquet(f"{root}/quarantine").select(*RAW_COLUMNS, "reasons")
+    return quarantined.select(*RAW_COLUMNS, "reasons")
 
 
 def late_rows_by_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions import prefix_token, safe_ratio
-from starflow.operators.members import member_attributes
 
 
 def _units0() -> F.Column:
@@ -46,13 +45,16 @@ def revenue_by_category_year(rows: DataFrame) -> DataFrame:
 
 def revenue_by_branch_year(rows: DataFrame) -> DataFrame:
     """Revenue and units per (Year, Branch_ID), with each branch's current name
-    over the whole feed (latest non-NULL name by ``loaded_at``)."""
+    over the whole feed (latest non-NULL name by ``loaded_at``). Each year keeps
+    its latest name, so the feed is read once and names meet in the small totals."""
+    named = F.when(F.col("BranchName").isNotNull(), F.struct("loaded_at", "BranchName"))
     totals = rows.groupBy("Year", "Branch_ID").agg(
         F.sum("Revenue").cast("long").alias("total_revenue"),
-        F.sum("Units_sold").cast("long").alias("total_units"))
-    names = member_attributes(rows, "Branch_ID", ["BranchName"])
-    return (totals.join(names, "Branch_ID", "left")
-            .select("Year", "Branch_ID", "BranchName", "total_revenue", "total_units"))
+        F.sum("Units_sold").cast("long").alias("total_units"),
+        F.max(named).alias("_named"))
+    latest = F.max("_named").over(Window.partitionBy("Branch_ID"))
+    name = F.when(F.col("Branch_ID").isNotNull(), latest.getField("BranchName"))
+    return totals.select("Year", "Branch_ID", name.alias("BranchName"), "total_revenue", "total_units")
 
 
 def top_dealers_per_year(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -69,13 +71,13 @@ def top_dealers_per_year(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def dealer_share_of_branch_units(rows: DataFrame) -> DataFrame:
-    """Each dealer's share of its branch's units. Branch totals come from the
-    per-dealer aggregate (one scan), joined back as a small table."""
+    """Each dealer's share of its branch's units. Branch totals are a window over
+    the per-dealer aggregate and include the units of lines without a dealer."""
     per_dealer = (rows.where(F.col("Branch_ID").isNotNull())
                   .groupBy("Branch_ID", "Dealer_ID").agg(_units0().alias("units")))
-    per_branch = per_dealer.groupBy("Branch_ID").agg(F.sum("units").cast("long").alias("branch_units"))
-    return (per_dealer.where(F.col("Dealer_ID").isNotNull())
-            .join(per_branch, "Branch_ID")
+    branch_units = F.sum("units").over(Window.partitionBy("Branch_ID")).cast("long")
+    return (per_dealer.withColumn("branch_units", branch_units)
+            .where(F.col("Dealer_ID").isNotNull())
             .select("Branch_ID", "Dealer_ID", "units", "branch_units",
                     safe_ratio("units", "branch_units").alias("share")))
 
@@ -198,12 +200,14 @@ def weighted_unit_price_by_branch_year(rows: DataFrame) -> DataFrame:
 
 
 def gold_revenue_by_category(fact: DataFrame, dim_model: DataFrame) -> DataFrame:
-    """Revenue, units and lines per model category over the stored star."""
-    return (fact.join(dim_model.select("dim_model_key", "Model_Category"), "dim_model_key", "left")
+    """Revenue, units and lines per model category over the stored star. Facts are
+    aggregated by key first, so the join sees one row per model."""
+    return (grouped_totals(fact, ["dim_model_key"])
+            .join(dim_model.select("dim_model_key", "Model_Category"), "dim_model_key", "left")
             .groupBy("Model_Category")
-            .agg(F.sum("Revenue").cast("long").alias("total_revenue"),
-                 F.sum("Units_sold").cast("long").alias("total_units"),
-                 F.count(F.lit(1)).alias("row_count")))
+            .agg(F.sum("total_revenue").cast("long").alias("total_revenue"),
+                 F.sum("total_units").cast("long").alias("total_units"),
+                 F.sum("row_count").cast("long").alias("row_count")))
 
 
 def gold_dealer_revenue(fact: DataFrame, dim_dealer: DataFrame) -> DataFrame:

@@ -28,6 +28,16 @@ def test_top_dealers_limits_each_year_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_reports_scan_the_feed_once(spark, small_dir):
+    for job in (reports.revenue_by_branch_year, reports.dealer_share_of_branch_units):
+        assert plan(job(spark, small_dir)).count("FileScan parquet") == 1
+
+
+def test_facts_are_summed_before_they_meet_the_models(spark, small_dir):
+    text = reports.gold_revenue_by_category(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.rindex("Aggregate [dim_model_key") > text.index("Join ")
+
+
 def test_member_numbering_is_partitioned(spark, small_dir):
     text = plan(members.assign_surrogate_keys(spark, small_dir))
     # Members are numbered in windows partitioned by MD5 bucket; only the
