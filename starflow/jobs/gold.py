@@ -8,7 +8,7 @@ from starflow.jobs import new_pipeline, read_raw, stored_gold
 from starflow.plans.pipeline import SalesPipeline, delivery_numbers
 from starflow.plans import quality, reports
 from starflow.plans.dimensions import build_dimension
-from starflow.plans.facts import fact_rows
+from starflow.plans.facts import fact_rows, with_part
 from starflow.plans.specs import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_TABLE,
                                   GOLD_TABLES, SALES_DIMENSIONS, DimensionSpec)
 from starflow.sources.schemas import FACT_COLUMNS
@@ -54,7 +54,7 @@ def fact_sales_initial(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = read_raw(spark, sf_dir)
     for spec in SALES_DIMENSIONS:
         pipeline.store.write(build_dimension(raw, spec), spec.name)
-    pipeline.store.write(fact_rows(raw, pipeline.dimensions()), FACT_TABLE)
+    pipeline.store.write(with_part(fact_rows(raw, pipeline.dimensions())), FACT_TABLE)
     return pipeline.table(FACT_TABLE).select(*FACT_COLUMNS)
 
 

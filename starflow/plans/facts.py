@@ -12,6 +12,7 @@ from starflow.functions import safe_ratio
 from starflow.operators.merge import upsert_replace
 from starflow.plans.specs import DimensionSpec
 from starflow.sources.schemas import FACT_COLUMNS, FACT_KEYS
+from starflow.sources.tables import PART
 
 
 def resolve_keys(rows: DataFrame, dims: Mapping[DimensionSpec, DataFrame]) -> DataFrame:
@@ -36,6 +37,18 @@ def fact_rows(rows: DataFrame, dims: Mapping[DimensionSpec, DataFrame],
                            *[c for c in FACT_COLUMNS if c.startswith("dim_")], *keep)
 
 
+# Date keys per part of the stored fact table. New dates get consecutive keys, so
+# a delivery's own dates share few parts, and their number grows with the calendar.
+DATES_PER_PART = 32
+
+
+def with_part(facts: DataFrame) -> DataFrame:
+    """Add the part that stores each row. It depends on the date key alone: rows
+    that a delivery replaces have its date keys, so they lie in its parts."""
+    part = F.expr(f"dim_date_key div {DATES_PER_PART}").cast("string")
+    return facts.withColumn(PART, F.coalesce(part, F.lit("none")))
+
+
 # Largest batch whose four fact keys are broadcast to the merge (about 10 MB):
 # below it the stored fact table is not shuffled at all.
 FACT_KEY_BROADCAST_ROWS = 250_000
@@ -55,11 +68,10 @@ def merge_facts(stored: DataFrame, facts: DataFrame, batch_rows: int | None = No
                           broadcast=small)
 
 
-def fold_fact_deliveries(stored: DataFrame, rows: DataFrame,
-                         dims: Mapping[DimensionSpec, DataFrame],
-                         load_col: str = "load_id", batch_rows: int | None = None) -> DataFrame:
-    """Merge the deliveries in ``rows`` into ``stored`` one after another in
-    ascending ``load_col``, in one set-based pass.
+def surviving_facts(rows: DataFrame, dims: Mapping[DimensionSpec, DataFrame],
+                    load_col: str = "load_id") -> DataFrame:
+    """The fact rows left of several deliveries merged one after another in
+    ascending ``load_col``, as one batch ready to merge.
 
     ``dims`` must already hold every member of ``rows``; because a member's key
     never changes once given, the final dimensions resolve each delivery exactly
@@ -73,5 +85,4 @@ def fold_fact_deliveries(stored: DataFrame, rows: DataFrame,
     f = facts.alias("f")
     cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"l.{k}")) for k in FACT_KEYS]
     cond.append(F.col(f"f.{load_col}") == F.col("l._last"))
-    survivors = f.join(last, cond, "left_semi")
-    return merge_facts(stored, survivors, batch_rows)
+    return f.join(last, cond, "left_semi").select(*FACT_COLUMNS)

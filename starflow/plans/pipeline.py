@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.plans.dimensions import build_dimension, fold_deliveries, merge_batch
-from starflow.plans.facts import fact_rows, fold_fact_deliveries, merge_facts
+from starflow.plans.facts import fact_rows, merge_facts, surviving_facts, with_part
 from starflow.plans.silver import to_silver
 from starflow.plans.specs import DIMENSIONS_BY_NAME, FACT_TABLE, GOLD_TABLES, SALES_DIMENSIONS
+from starflow.sources import storage
 from starflow.sources.files import overwrite_parquet, read_parquet, write_partitions
 from starflow.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, SILVER_SCHEMA
-from starflow.sources.tables import TableStore, ensure_namespace
+from starflow.sources.tables import PART, TableStore, ensure_namespace
 
 
 def in_parallel(fn, items) -> None:
@@ -99,7 +100,8 @@ class SalesPipeline:
 
         def store(name):
             cols = FACT_COLUMNS if name == FACT_TABLE else DIMENSIONS_BY_NAME[name].columns
-            self.store.write(tables[name].select(*cols), name)
+            rows = tables[name].select(*cols)
+            self.store.write(with_part(rows) if name == FACT_TABLE else rows, name)
 
         in_parallel(store, [n for n in GOLD_TABLES if n in tables])
 
@@ -115,7 +117,7 @@ class SalesPipeline:
         silver = self.silver()
         in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name, loads),
                     SALES_DIMENSIONS)
-        self.store.write(fact_rows(silver, self.dimensions()), FACT_TABLE, loads)
+        self.store.write(with_part(fact_rows(silver, self.dimensions())), FACT_TABLE, loads)
         return self.row_counts()
 
     # -- incremental ---------------------------------------------------------
@@ -159,15 +161,23 @@ class SalesPipeline:
         in_parallel(merge_dimension, [spec for spec in SALES_DIMENSIONS if spec.name in pending])
         if FACT_TABLE in pending:
             rows, deliveries = batch(FACT_TABLE)
-            stored = self.store.read_or_empty(FACT_TABLE, FACT_SCHEMA)
-            # Counting the sales rows of the deliveries sizes the fact batch;
-            # for a silver partition Parquet answers it mostly from metadata.
-            batch_rows = rows.count()
-            if deliveries == 1:
-                merged = merge_facts(stored, fact_rows(rows, self.dimensions()), batch_rows)
-            else:
-                merged = fold_fact_deliveries(stored, rows, self.dimensions(), batch_rows=batch_rows)
-            self.store.write(merged, FACT_TABLE, applied[FACT_TABLE] | group)
+            facts = fact_rows if deliveries == 1 else surviving_facts
+            self._merge_facts(facts(rows, self.dimensions()), applied[FACT_TABLE] | group)
+
+    def _merge_facts(self, batch: DataFrame, loads: Iterable[int]) -> None:
+        """Merge a batch of fact rows into the stored table, reading and rewriting
+        only the parts that hold its date keys. The batch is stored first: its
+        size, its parts and the merge then come from one run of the star join."""
+        staged = self.store.stage(with_part(batch), FACT_TABLE)
+        try:
+            rows = self.spark.read.schema(f"{FACT_SCHEMA.toDDL()}, {PART} STRING").parquet(staged)
+            sizes = {r[0]: r[1] for r in rows.groupBy(PART).count().collect()}
+            touched, kept = self.store.split_folders(FACT_TABLE, sizes)
+            stored = (self.spark.read.schema(FACT_SCHEMA).parquet(*touched) if touched
+                      else self.spark.createDataFrame([], FACT_SCHEMA))
+            self.store.write(with_part(merge_facts(stored, rows, sum(sizes.values()))), FACT_TABLE, loads, kept)
+        finally:
+            storage.remove_own_output(self.spark, staged)
 
     def run_incremental(self, raw: DataFrame, tables: Sequence[str] = tuple(GOLD_TABLES),
                         write_silver: bool = True, loads_per_commit: int | None = 1,
@@ -201,13 +211,13 @@ class SalesPipeline:
         self.ensure_namespaces()
         if load_ids is None:
             load_ids = delivery_numbers(raw)
-        pairs: dict[str, list[tuple[int, str, str]]] = {t: [] for t in GOLD_TABLES}
+        pairs: dict[str, list[tuple[int, list[str], list[str]]]] = {t: [] for t in GOLD_TABLES}
         for k in sorted(load_ids):
             self.apply_loads(raw, [k])
-            before = {t: self.store.current(t).path for t in GOLD_TABLES}
+            before = {t: self.store.folders(t) for t in GOLD_TABLES}
             self.apply_loads(raw, [k], force=True)
             for t in GOLD_TABLES:
-                pairs[t].append((k, before[t], self.store.current(t).path))
+                pairs[t].append((k, before[t], self.store.folders(t)))
         out = None
         for table, versions in pairs.items():
             part = symmetric_difference_counts(self.spark, versions).select(
@@ -217,13 +227,13 @@ class SalesPipeline:
 
 
 def symmetric_difference_counts(spark: SparkSession,
-                                versions: Sequence[tuple[int, str, str]]) -> DataFrame:
-    """For each ``(load_id, before_path, after_path)``, the number of rows in the
-    multiset symmetric difference of the two Parquet folders."""
+                                versions: Sequence[tuple[int, list[str], list[str]]]) -> DataFrame:
+    """For each ``(load_id, folders before, folders after)``, the number of rows in
+    the multiset symmetric difference of the two lists of Parquet folders."""
     sides = None
     for load_id, before, after in versions:
-        for path, sign in ((before, 1), (after, -1)):
-            df = spark.read.parquet(path).select(F.lit(load_id).cast("long").alias("load_id"),
+        for folders, sign in ((before, 1), (after, -1)):
+            df = spark.read.parquet(*folders).select(F.lit(load_id).cast("long").alias("load_id"),
                                                  F.lit(sign).alias("_sign"), "*")
             sides = df if sides is None else sides.unionByName(df)
     cols = [c for c in sides.columns if c not in ("load_id", "_sign")]

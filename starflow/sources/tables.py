@@ -10,11 +10,17 @@ never a partial one, and a failed write leaves the previous version in place.
 A small file ``_applied/v<number>``, created before the version, lists the raw
 deliveries that the version contains, which is how a restarted run knows what it
 already applied. Creating it also reserves the number for one writer.
+
+A large table can be stored in parts, one folder per value of its column
+``part``. A version then holds only the parts that were written anew, and its
+small file names the folders of earlier versions that it keeps. In the catalog
+such a table is a view over its current folders.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -25,6 +31,9 @@ from starflow.sources import storage
 
 _VERSION = re.compile(r"v(\d{8})")
 
+# The column that names a row's part; it is stored in folder names only.
+PART = "part"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -50,6 +59,14 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{escaped}'")
 
 
+def register_view(spark: SparkSession, name: str, root: str, folders: list[str]) -> None:
+    """Let ``name`` show the rows of ``folders``, all below ``root``, in one scan."""
+    inner = ",".join(f.removeprefix(f"{root}/") for f in folders)
+    namespace, view = name.split(".", 1)
+    ensure_namespace(spark, namespace)
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS SELECT * FROM parquet.`{root}/{{{inner}}}`")
+
+
 def write_external_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Write ``df`` as the table ``name`` with its files at ``path``, replacing the
     table's rows, and return the table read back by name."""
@@ -110,17 +127,39 @@ class TableStore:
         """The raw deliveries that the current version contains, in whatever
         order they were applied."""
         cur = self.current(table)
-        return frozenset(map(int, storage.read_text(self.spark, self._record(table, cur.number)).split())) if cur else frozenset()
+        if cur is None:
+            return frozenset()
+        applied = storage.read_text(self.spark, self._record(table, cur.number)).partition("\n")[0]
+        return frozenset(map(int, applied.split()))
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold the current version's rows: one per part, or a
+        single one when the table is not stored in parts."""
+        cur = self.current(table)
+        if cur is None:
+            return []
+        own = [f"{cur.path}/{n}" for n in storage.list_dir_names(self.spark, cur.path) if n.startswith(f"{PART}=")]
+        kept = storage.read_text(self.spark, self._record(table, cur.number)).split("\n")[1:]
+        return own + [f"{self.table_root(table)}/{k}" for k in kept] or [cur.path]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The current version, read by path, so the frame keeps seeing this
         version even after later writes. A known ``schema`` skips reading it
         from the files."""
-        cur = self.current(table)
-        if cur is None:
+        folders = self.folders(table)
+        if not folders:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(cur.path)
+        return reader.parquet(*folders)
+
+    def split_folders(self, table: str, parts: Iterable[str]) -> tuple[list[str], list[str]]:
+        """The current folders that may hold rows of ``parts``, and the others."""
+        names = {f"{PART}={p}" for p in parts}
+        touched, kept = [], []
+        for folder in self.folders(table):
+            name = folder.rsplit("/", 1)[1]
+            (touched if name in names or not name.startswith(f"{PART}=") else kept).append(folder)
+        return touched, kept
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         df = self.read(table, schema)
@@ -128,27 +167,52 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, table: str, loads: Iterable[int] = ()) -> Version:
+    def write(self, df: DataFrame, table: str, loads: Iterable[int] = (), keep: Iterable[str] = ()) -> Version:
         """Write ``df`` as the next version, which contains the deliveries
-        ``loads``, and point the catalog at it."""
+        ``loads``, and point the catalog at it. With a column ``part`` the rows are
+        stored in parts, and the folders ``keep`` of earlier versions stay in use."""
         taken = self.versions(table, committed=False)
-        number, applied = (taken[-1].number if taken else 0) + 1, " ".join(map(str, sorted(loads)))
+        root = self.table_root(table)
+        number = (taken[-1].number if taken else 0) + 1
+        applied = "\n".join([" ".join(map(str, sorted(loads))), *[k.removeprefix(f"{root}/") for k in keep]])
         while not storage.create_text(self.spark, self._record(table, number), applied):
             number += 1
-        path = f"{self.table_root(table)}/v{number:08d}"
+        path = f"{root}/v{number:08d}"
+        in_parts = PART in df.columns
         try:
-            df.write.mode("errorifexists").parquet(path)
+            if in_parts:
+                # One part's rows meet in few tasks, so it gets few files; adaptive
+                # execution splits a large part over several tasks.
+                df.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+            else:
+                df.write.mode("errorifexists").parquet(path)
         except Exception:
             # The number is this call's own, and so is what it has written.
             storage.remove_own_output(self.spark, path)
             raise
-        register_table(self.spark, self.qualified(table), path)
+        if in_parts and self.folders(table) == [path]:
+            # No rows at all: an empty file keeps the columns for readers by name.
+            df.drop(PART).limit(0).write.parquet(f"{path}/{PART}=none")
+        self._register(table)
         return Version(number, path)
 
+    def _register(self, table: str) -> None:
+        folders = self.folders(table)
+        if folders[0].rsplit("/", 1)[1].startswith(f"{PART}="):
+            register_view(self.spark, self.qualified(table), self.table_root(table), folders)
+        else:
+            register_table(self.spark, self.qualified(table), folders[0])
+
+    def stage(self, df: DataFrame, table: str) -> str:
+        """Store rows that a later write of ``table`` needs several times. The
+        caller removes the returned folder after that write."""
+        path = f"{self.table_root(table)}/_staged/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
     def attach(self, tables: list[str]) -> None:
         """Register the current version of each table in this session's catalog,
         as a new session must before reading the tables by name."""
         for table in tables:
-            cur = self.current(table)
-            if cur is not None:
-                register_table(self.spark, self.qualified(table), cur.path)
+            if self.current(table) is not None:
+                self._register(table)

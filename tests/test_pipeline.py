@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from starflow.plans.facts import with_part
 from starflow.plans.pipeline import SalesPipeline
 from starflow.plans.specs import FACT_TABLE, SALES_DIMENSIONS
 from starflow.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, RAW_SCHEMA
@@ -130,13 +131,14 @@ def test_new_session_reads_the_same_tables(spark, work_dir):
     seed_store(spark, p)
     # A new session starts with an empty catalog: forget the entries (the
     # tables are external, so their files stay) and register them again.
-    for name in ("dim_dealer", FACT_TABLE):
-        spark.sql(f"DROP TABLE {p.store.qualified(name)}")
+    spark.sql(f"DROP TABLE {p.store.qualified('dim_dealer')}")
+    spark.sql(f"DROP VIEW {p.store.qualified(FACT_TABLE)}")
     again = TableStore(spark, p.root, p.store.namespace)
     assert again.current("dim_dealer").path == p.store.current("dim_dealer").path
     again.attach(["dim_dealer", FACT_TABLE])
     assert Counter(map(tuple, spark.table(again.qualified("dim_dealer")).collect())) == table_rows(p, "dim_dealer")
     assert spark.table(again.qualified(FACT_TABLE)).columns == FACT_COLUMNS
+    assert Counter(map(tuple, spark.table(again.qualified(FACT_TABLE)).collect())) == table_rows(p, FACT_TABLE)
 
 
 def test_late_deliveries_are_merged_in_order(spark, work_dir):
@@ -163,3 +165,27 @@ def test_late_deliveries_are_merged_in_order(spark, work_dir):
         return {s.name: Counter(d.values()) for s, d in dims.items()}, facts
     assert plain(late) == plain(ordered)
     assert late.store.applied_loads(FACT_TABLE) == {0, 1, 2, 3} and late.silver().count() == len(feed)
+
+
+def test_merge_leaves_untouched_parts_alone(spark, work_dir):
+    """A delivery of one new date rewrites no folder of other dates; NULL dates
+    have a folder of their own."""
+    p = new_pipeline(spark, work_dir, "parts")
+    seed_store(spark, p)
+    wide = [(5, 1, 5.0, 1, 3, 1, key) for key in (11, 40, 41, 100, None)]
+    p.store.write(with_part(spark.createDataFrame(wide, FACT_SCHEMA)), FACT_TABLE)
+    before = set(p.store.folders(FACT_TABLE))
+    assert {f.rsplit("=")[-1] for f in before} == {"0", "1", "3", "none"}
+    sale = ("B1", "North", "D1", "Acme", "Alfa-M1", None, 2020, 100, 2, 1, dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc))
+    p.run_incremental(spark.createDataFrame([sale, (*sale[:5], "DT20200101", *sale[6:])], RAW_SCHEMA))
+    after = set(p.store.folders(FACT_TABLE))
+    assert {f.rsplit("=")[-1] for f in before & after} == {"1", "3"}
+    assert {f.rsplit("=")[-1] for f in after} == {"0", "1", "3", "none"}
+    assert p.table(FACT_TABLE).count() == len(wide) + 2
+
+
+def test_fact_table_without_rows_is_readable_by_name(spark, work_dir):
+    p = new_pipeline(spark, work_dir, "norows")
+    p.full_refresh(spark.createDataFrame([], RAW_SCHEMA))
+    named = spark.table(p.store.qualified(FACT_TABLE))
+    assert named.columns == FACT_COLUMNS and named.count() == 0
