@@ -118,6 +118,22 @@ def fact_incremental_catchup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipeline.table(FACT_TABLE).select(*FACT_COLUMNS)
 
 
+def fact_merge_touched_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each delivery's merge changed in the stored fact table."""
+    pipeline = new_pipeline(spark, "fact_merge_touched_parts")
+    pipeline.seed(stored_gold(spark, sf_dir))
+    return pipeline.merge_report(read_raw(spark, sf_dir))
+
+
+def sales_dashboard_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly sales table of a dashboard, written as a gold table from the
+    star as it stands after all deliveries."""
+    pipeline = _incremental(spark, sf_dir, "sales_dashboard_monthly", GOLD_TABLES, False, None)
+    dims = {spec.name: dim for spec, dim in pipeline.dimensions().items()}
+    pipeline.store.write(reports.sales_monthly(pipeline.table(FACT_TABLE), dims), "sales_monthly")
+    return spark.table(pipeline.store.qualified("sales_monthly"))
+
+
 def gold_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored star after deliveries that arrive out of order: every fifth
     one comes last. Facts carry business keys and current names, which do not

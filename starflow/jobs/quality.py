@@ -29,6 +29,10 @@ def late_rows_by_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.late_rows_by_load(read_raw(spark, sf_dir))
 
 
+def load_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.load_column_profile(read_raw(spark, sf_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.duplicate_deliveries(read_raw(spark, sf_dir))
 

@@ -456,6 +456,43 @@ WHERE business_key IS NOT NULL AND name IS NOT NULL
 GROUP BY member_type, business_key, name
 """
 
+_SOURCE_COLUMNS = ["Branch_ID", "BranchName", "Dealer_ID", "DealerName", "Model_ID", "Date_ID", "Year",
+                   "Revenue", "Units_sold"]
+_CELLS = " UNION ALL ".join(f"SELECT load_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS v FROM car_sales_raw"
+                            for c in _SOURCE_COLUMNS)
+LOAD_COLUMN_PROFILE_SQL = f"""
+WITH cells AS ({_CELLS}),
+     firsts AS (SELECT column_name, v, min(load_id) AS load_id FROM cells WHERE v IS NOT NULL GROUP BY ALL),
+     unseen AS (SELECT load_id, column_name, count(*) AS n FROM firsts GROUP BY ALL),
+     shares AS (SELECT load_id, column_name, count(*) AS row_count, 1 - count(v) / count(*) AS null_share,
+                       count(DISTINCT v) AS distinct_values FROM cells GROUP BY ALL)
+SELECT s.load_id, s.column_name, row_count, null_share,
+       lag(null_share) OVER (PARTITION BY s.column_name ORDER BY s.load_id) AS previous_null_share,
+       distinct_values, coalesce(u.n, 0) AS unseen_values
+FROM shares s LEFT JOIN unseen u ON u.load_id = s.load_id AND u.column_name = s.column_name"""
+
+SALES_DASHBOARD_MONTHLY_SQL = f"""
+WITH g AS (
+  SELECT CASE WHEN regexp_full_match(Date_ID, 'DT[0-9]{{8}}')
+              THEN CAST(date_trunc('month', try_strptime(substr(Date_ID, 3), '%Y%m%d')) AS DATE) END AS month,
+         Branch_ID, Model_Category, any_value(BranchName) AS BranchName, count(*) AS sales_lines,
+         CAST(sum(Units_sold) AS BIGINT) AS units, CAST(sum(Revenue) AS BIGINT) AS revenue
+  FROM ({FACT_SALES_INCREMENTAL_SQL}) f
+  LEFT JOIN ({DIM_DATE_INCREMENTAL_SQL}) d ON d.dim_date_key = f.dim_date_key
+  LEFT JOIN ({DIM_BRANCH_INCREMENTAL_SQL}) b ON b.dim_branch_key = f.dim_branch_key
+  LEFT JOIN ({DIM_MODEL_INCREMENTAL_SQL}) m ON m.dim_model_key = f.dim_model_key
+  GROUP BY 1, 2, 3),
+pairs AS (
+  SELECT a.month, a.Branch_ID, a.Model_Category,
+         CAST(sum(b.revenue) FILTER (year(b.month) = year(a.month) AND b.month <= a.month) AS BIGINT) AS revenue_year_to_date,
+         CAST(sum(b.revenue) FILTER (b.month = a.month - INTERVAL 1 YEAR) AS BIGINT) AS revenue_year_ago
+  FROM g a JOIN g b ON a.Branch_ID IS NOT DISTINCT FROM b.Branch_ID
+                   AND a.Model_Category IS NOT DISTINCT FROM b.Model_Category
+  GROUP BY 1, 2, 3)
+SELECT g.*, revenue_year_to_date, revenue_year_ago
+FROM g JOIN pairs p ON p.month IS NOT DISTINCT FROM g.month AND p.Branch_ID IS NOT DISTINCT FROM g.Branch_ID
+                   AND p.Model_Category IS NOT DISTINCT FROM g.Model_Category"""
+
 REFERENCE_SQL = {
     "scan_parquet": RAW_ROWS_SQL,
     "scan_sql_path": SILVER_ROWS_SQL,
@@ -514,6 +551,8 @@ REFERENCE_SQL = {
     "gold_revenue_by_category": GOLD_REVENUE_BY_CATEGORY_SQL,
     "gold_dealer_revenue": GOLD_DEALER_REVENUE_SQL,
     "bronze_quarantine": BRONZE_QUARANTINE_SQL,
+    "load_column_profile": LOAD_COLUMN_PROFILE_SQL,
+    "sales_dashboard_monthly": SALES_DASHBOARD_MONTHLY_SQL,
     "late_rows_by_load": LATE_ROWS_BY_LOAD_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "restated_fact_keys": RESTATED_FACT_KEYS_SQL,

@@ -19,6 +19,17 @@ def max_key(dim: DataFrame, key: str) -> DataFrame:
     return dim.agg(F.coalesce(F.max(F.col(key)), F.lit(0)).cast("long").alias("max_key"))
 
 
+def _starts(counts: DataFrame, group: Sequence[str], base: DataFrame) -> DataFrame:
+    """``_off``: the base plus the counts ``_n`` of all groups before each group.
+    The base enters as a first row (_s = 0) of the running sum."""
+    first = base.select(*[F.lit(None).cast(counts.schema[c].dataType).alias(c) for c in group],
+                        "_n", F.lit(0).alias("_s"))
+    before = Window.orderBy("_s", *group).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.withColumn("_s", F.lit(1)).unionByName(first)
+            .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .where(F.col("_s") == 1).select(*group, "_off"))
+
+
 def assign_keys(new: DataFrame, business_key: str, key: str, base: DataFrame | int = 0,
                 order_first: Sequence[str] = (), digits: int = KEY_BUCKET_DIGITS) -> DataFrame:
     """Number the rows of ``new`` ``base+1, base+2, ...`` in ascending order of
@@ -32,28 +43,30 @@ def assign_keys(new: DataFrame, business_key: str, key: str, base: DataFrame | i
     The numbering never puts all members in one task: each member falls in a
     bucket named by the first ``digits`` hex digits of its MD5, rows are
     numbered within their bucket, and each bucket adds the number of members in
-    the buckets before it. That offsets table has at most ``16**digits`` rows per
-    ``order_first`` group, so broadcasting it is safe at any data size.
+    the buckets before it. Without ``order_first`` that offsets table has at most
+    ``16**digits`` rows and is broadcast. With it, the table has as many rows per
+    group: each group sums its buckets on its own, only the groups' totals are
+    summed in one task, and Spark chooses the join by size.
     """
     order_first = list(order_first)
     tagged = (new.withColumn("_h", md5_hex(business_key))
                  .withColumn("_b", F.substring("_h", 1, digits)))
     group = [*order_first, "_b"]
-    counts = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).withColumn("_s", F.lit(1))
+    counts = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     if isinstance(base, int):
         base_df = new.sparkSession.range(1).select(F.lit(base).cast("long").alias("_n"))
     else:
         base_df = base.select(F.col("max_key").cast("long").alias("_n"))
-    # The stored maximum enters as a first row (_s = 0), so the running sum of
-    # counts before each bucket already includes it.
-    base_row = base_df.select(*[F.lit(None).cast(tagged.schema[c].dataType).alias(c) for c in group],
-                              "_n", F.lit(0).alias("_s"))
-    before = Window.orderBy("_s", *group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.unionByName(base_row)
-               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .where(F.col("_s") == 1).drop("_n", "_s"))
+    if order_first:
+        totals = _starts(counts.groupBy(*order_first).agg(F.sum("_n").alias("_n")), order_first, base_df)
+        earlier = Window.partitionBy(*order_first).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (counts.withColumn("_in", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                   .join(totals, order_first)
+                   .select(*group, (F.col("_off") + F.col("_in")).alias("_off")))
+    else:
+        offsets = F.broadcast(_starts(counts, group, base_df))
     within = Window.partitionBy(*group).orderBy("_h", business_key)
     numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), group, "inner")
+    joined = numbered.join(offsets, group, "inner")
     return (joined.withColumn(key, (F.col("_off") + F.col("_rn")).cast("long"))
                   .drop("_h", "_b", "_rn", "_off"))

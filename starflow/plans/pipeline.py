@@ -199,6 +199,23 @@ class SalesPipeline:
         for i in range(0, len(pending), step):
             self.apply_loads(raw, pending[i:i + step], tables, write_silver)
 
+    def merge_report(self, raw: DataFrame) -> DataFrame:
+        """Apply the deliveries of ``raw``, none of them applied before, and report
+        for each what its merge did to the fact table: rows before and after,
+        replaced rows, added rows and distinct dates (NULL counting as one)."""
+        sizes, before = [], self.table(FACT_TABLE).count()
+        for k in delivery_numbers(raw):
+            self.run_incremental(raw, write_silver=False, load_ids=[k])
+            after = self.table(FACT_TABLE).count()
+            sizes.append((k, before, after))
+            before = after
+        dates = F.count_distinct("Date_ID") + F.max(F.col("Date_ID").isNull().cast("int"))
+        added = raw.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_added"), dates.alias("dates_touched"))
+        merges = self.spark.createDataFrame(sizes, "load_id long, rows_before long, rows_after long")
+        return merges.join(added, "load_id").select(
+            "load_id", "rows_before", (F.col("rows_before") + F.col("rows_added") - F.col("rows_after")).alias("rows_removed"),
+            "rows_added", "rows_after", "dates_touched")
+
     # -- replay check --------------------------------------------------------
     def replay_check(self, raw: DataFrame, load_ids: Iterable[int] | None = None) -> DataFrame:
         """Apply each delivery, then apply it again, and count per delivery and

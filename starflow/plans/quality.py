@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions import quarter_start, sale_date
@@ -54,6 +54,30 @@ def late_rows_by_load(raw: DataFrame, first_year: int = 2019) -> DataFrame:
                  .alias("max_days_late")))
 
 
+def load_column_profile(raw: DataFrame) -> DataFrame:
+    """Per delivery and source column: rows, share of NULLs beside the share in the
+    delivery before, exact distinct values, and those no earlier delivery had.
+
+    The columns are unpivoted, so the feed is read once, and equal values are
+    counted in each task before the shuffle. The windows see one row per delivery.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in SALE_COLUMNS]))
+    counted = (raw.select("load_id", cells.alias("_c")).select("load_id", "_c.*")
+               .groupBy("column_name", "value", "load_id").agg(F.count(F.lit(1)).alias("_n")))
+    first = F.min("load_id").over(Window.partitionBy("column_name", "value"))
+    profile = (counted.withColumn("_first", first).groupBy("load_id", "column_name")
+               .agg(F.sum("_n").alias("row_count"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"),
+                    F.count("value").alias("distinct_values"),
+                    F.count(F.when(F.col("_first") == F.col("load_id"), F.col("value"))).alias("unseen_values")))
+    before = Window.partitionBy("column_name").orderBy("load_id")
+    return (profile.withColumn("null_share", F.col("_nulls") / F.col("row_count"))
+            .select("load_id", "column_name", "row_count", "null_share",
+                    F.lag("null_share").over(before).alias("previous_null_share"),
+                    "distinct_values", "unseen_values"))
+
+
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Groups of rows equal on the nine source columns (NULL equal to NULL) that
     occur more than once, with copies and distinct deliveries."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflow.functions import prefix_token, safe_ratio
+from starflow.functions import prefix_token, safe_ratio, sale_date
 
 
 def _units0() -> F.Column:
@@ -222,6 +222,33 @@ def gold_dealer_revenue(fact: DataFrame, dim_dealer: DataFrame) -> DataFrame:
                     F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue")))
 
 
+def sales_monthly(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Lines, units and revenue per month, branch and model category, with the
+    revenue since January and that of the same month a year ago.
+
+    Facts are summed by key before the dimensions are joined. The windows run over
+    the months of one branch and category. Without a readable date the month is
+    NULL, and so are the two comparisons.
+    """
+    keys = {"dim_date": "dim_date_key", "dim_branch": "dim_branch_key", "dim_model": "dim_model_key"}
+    rows = (fact.groupBy(*keys.values())
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("Units_sold").alias("_units"), F.sum("Revenue").alias("_revenue")))
+    for name, key in keys.items():
+        rows = rows.join(dims[name], key, "left")
+    monthly = (rows.withColumn("month", F.trunc(sale_date("Date_ID"), "month"))
+               .groupBy("month", "Branch_ID", "Model_Category")
+               .agg(F.max("BranchName").alias("BranchName"), F.sum("_lines").alias("sales_lines"),
+                    F.sum("_units").alias("units"), F.sum("_revenue").alias("revenue"))
+               .withColumn("_m", F.year("month") * 12 + F.month("month")))
+    series = Window.partitionBy("Branch_ID", "Model_Category")
+    this_year = Window.partitionBy("Branch_ID", "Model_Category", F.year("month")).orderBy("_m")
+    dated = F.col("month").isNotNull()
+    return monthly.select(
+        "month", "Branch_ID", "Model_Category", "BranchName", "sales_lines", "units", "revenue",
+        F.when(dated, F.sum("revenue").over(this_year)).alias("revenue_year_to_date"),
+        F.when(dated, F.sum("revenue").over(series.orderBy("_m").rangeBetween(-12, -12))).alias("revenue_year_ago"))
+
+
 def fact_sales_wide(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Each fact row with the business keys and current attributes of its
     members; all NULL where a key is NULL."""

@@ -189,3 +189,18 @@ def test_fact_table_without_rows_is_readable_by_name(spark, work_dir):
     p.full_refresh(spark.createDataFrame([], RAW_SCHEMA))
     named = spark.table(p.store.qualified(FACT_TABLE))
     assert named.columns == FACT_COLUMNS and named.count() == 0
+
+
+def test_merge_report_counts_what_each_delivery_changed(spark, work_dir):
+    feed = random_feed(7, loads=2)
+    p = new_pipeline(spark, work_dir, "report")
+    seed_store(spark, p)
+    expected, state = [], {k: (dict(v) if isinstance(v, dict) else list(v)) for k, v in STORED.items()}
+    for k in (1, 2):
+        load = [r for r in feed if r[9] == k]
+        before = state["fact_sales"]
+        state = model.apply_load(state, load)
+        keys = {r[3:] for r in model.fact_rows(load, state)}
+        removed = sum(r[3:] in keys for r in before)
+        expected.append((k, len(before), removed, len(load), len(state["fact_sales"]), len({r[5] for r in load})))
+    assert sorted(map(tuple, p.merge_report(spark.createDataFrame(feed, RAW_SCHEMA)).collect())) == expected
