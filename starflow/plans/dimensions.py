@@ -7,6 +7,8 @@ the key. Stored members keep their keys; members absent from a delivery stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,20 +64,35 @@ def merge_batch(stored: DataFrame, rows: DataFrame, spec: DimensionSpec,
     return merge_members(stored, incoming_members(rows, spec, order), spec)
 
 
-def fold_deliveries(stored: DataFrame, rows: DataFrame, spec: DimensionSpec,
-                    load_col: str = "load_id", order: str = "loaded_at") -> DataFrame:
-    """Apply the deliveries in ``rows`` to ``stored`` one after another in
-    ascending ``load_col``, computed in one set-based pass.
+def delivered_members(rows: DataFrame, specs: Sequence[DimensionSpec],
+                      load_col: str = "load_id", order: str = "loaded_at") -> DataFrame:
+    """The members of several dimensions in each delivery of ``rows``, from one scan:
+    ``dimension``, ``load_col``, ``member`` and ``name``, its latest non-NULL
+    attribute in that delivery. A dimension has one such attribute at most."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(s.name).alias("dimension"), F.col(s.business_key).alias("member"),
+                 (F.col(s.attributes[0]) if s.attributes else F.lit(None).cast("string")).alias("name"))
+        for s in specs]))
+    members = rows.select(load_col, order, cells.alias("_m")).select(load_col, order, "_m.*")
+    return member_attributes(members, "member", ["name"], order, by=["dimension", load_col])
+
+
+def merge_delivered(stored: DataFrame, delivered: DataFrame, spec: DimensionSpec,
+                    load_col: str = "load_id", single: bool = False) -> DataFrame:
+    """Apply deliveries, given as :func:`delivered_members`, to ``stored`` one after
+    another in ascending ``load_col``, computed in one set-based pass.
 
     Equal to merging each delivery in turn: a member's attributes come from the
     last delivery that holds it (within it, the latest non-NULL value, NULL if
-    none), and new members are numbered by first delivery, then MD5 order.
-    For a single delivery this is exactly :func:`merge_batch`.
+    none), and new members are numbered by first delivery, then MD5 order. A caller
+    that knows of a ``single`` delivery spares the plan these two steps.
     """
-    bk = spec.business_key
-    per_load = member_attributes(rows, bk, spec.attributes, order, by=[load_col])
-    last = F.max(F.struct(F.col(load_col), *[F.col(a) for a in spec.attributes]))
-    members = (per_load.groupBy(bk)
-               .agg(F.min(load_col).alias("_first"), last.alias("_last"))
-               .select(bk, "_first", *[F.col("_last").getField(a).alias(a) for a in spec.attributes]))
+    if single:
+        names = [F.col("name").alias(a) for a in spec.attributes]
+        members = delivered.where(F.col("dimension") == spec.name).select(F.col("member").alias(spec.business_key), *names)
+        return merge_members(stored, spec.with_derived(members), spec)
+    last = F.max(F.struct(load_col, "name")).getField("name")
+    members = (delivered.where(F.col("dimension") == spec.name)
+               .groupBy(F.col("member").alias(spec.business_key))
+               .agg(F.min(load_col).alias("_first"), *[last.alias(a) for a in spec.attributes]))
     return merge_members(stored, spec.with_derived(members), spec, order_first=("_first",))

@@ -18,10 +18,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.plans.dimensions import build_dimension, fold_deliveries, merge_batch
+from starflow.plans.dimensions import build_dimension, delivered_members, merge_delivered
 from starflow.plans.facts import fact_rows, merge_facts, surviving_facts, with_part
 from starflow.plans.silver import to_silver
-from starflow.plans.specs import DIMENSIONS_BY_NAME, FACT_TABLE, GOLD_TABLES, SALES_DIMENSIONS
+from starflow.plans.specs import DIMENSIONS_BY_NAME, FACT_TABLE, GOLD_TABLES, SALES_DIMENSIONS, DimensionSpec
 from starflow.sources import storage
 from starflow.sources.files import overwrite_parquet, read_parquet, write_partitions
 from starflow.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, SILVER_SCHEMA
@@ -148,27 +148,39 @@ class SalesPipeline:
             write_partitions(to_silver(raw.where(F.col("load_id").isin(sorted(group)))), self.silver_path, ["load_id"])
         source = self.silver() if write_silver else to_silver(raw)
 
-        def batch(table: str) -> tuple[DataFrame, int]:
-            merged = group | {k for k in applied[table] if k > min(group)}
-            return source.where(F.col("load_id").isin(sorted(merged))), len(merged)
+        to_merge = {t: sorted(group | {k for k in applied[t] if k > min(group)}) for t in pending}
+        specs = [spec for spec in SALES_DIMENSIONS if spec.name in pending]
+        if specs:
+            self._merge_dimensions(source, specs, to_merge, {s.name: applied[s.name] | group for s in specs})
+        if FACT_TABLE in pending:
+            rows = source.where(F.col("load_id").isin(to_merge[FACT_TABLE]))
+            facts = fact_rows if len(to_merge[FACT_TABLE]) == 1 else surviving_facts
+            self._merge_facts(facts(rows, self.dimensions()), applied[FACT_TABLE] | group)
 
-        def merge_dimension(spec):
-            rows, deliveries = batch(spec.name)
+    def _merge_dimensions(self, source: DataFrame, specs: Sequence[DimensionSpec],
+                          to_merge: Mapping[str, list[int]], loads: Mapping[str, Iterable[int]]) -> None:
+        """Merge the deliveries ``to_merge`` of each dimension. One scan of the sales
+        rows gives the members of all dimensions; only these are read again."""
+        needed = sorted({k for s in specs for k in to_merge[s.name]})
+        staged = self.store.stage(delivered_members(source.where(F.col("load_id").isin(needed)), specs))
+        members = self.spark.read.schema("member STRING, dimension STRING, load_id LONG, name STRING").parquet(staged)
+
+        def merge(spec):
+            delivered = members.where(F.col("load_id").isin(to_merge[spec.name]))
             stored = self.store.read_or_empty(spec.name, spec.schema)
-            merged = merge_batch(stored, rows, spec) if deliveries == 1 else fold_deliveries(stored, rows, spec)
-            self.store.write(merged, spec.name, applied[spec.name] | group)
+            merged = merge_delivered(stored, delivered, spec, single=len(to_merge[spec.name]) == 1)
+            self.store.write(merged, spec.name, loads[spec.name])
 
-        in_parallel(merge_dimension, [spec for spec in SALES_DIMENSIONS if spec.name in pending])
-        if FACT_TABLE in pending:
-            rows, deliveries = batch(FACT_TABLE)
-            facts = fact_rows if deliveries == 1 else surviving_facts
-            self._merge_facts(facts(rows, self.dimensions()), applied[FACT_TABLE] | group)
+        try:
+            in_parallel(merge, specs)
+        finally:
+            storage.remove_own_output(self.spark, staged)
 
     def _merge_facts(self, batch: DataFrame, loads: Iterable[int]) -> None:
         """Merge a batch of fact rows into the stored table, reading and rewriting
         only the parts that hold its date keys. The batch is stored first: its
         size, its parts and the merge then come from one run of the star join."""
-        staged = self.store.stage(with_part(batch), FACT_TABLE)
+        staged = self.store.stage(with_part(batch))
         try:
             rows = self.spark.read.schema(f"{FACT_SCHEMA.toDDL()}, {PART} STRING").parquet(staged)
             sizes = {r[0]: r[1] for r in rows.groupBy(PART).count().collect()}

@@ -203,10 +203,10 @@ class TableStore:
         else:
             register_table(self.spark, self.qualified(table), folders[0])
 
-    def stage(self, df: DataFrame, table: str) -> str:
-        """Store rows that a later write of ``table`` needs several times. The
-        caller removes the returned folder after that write."""
-        path = f"{self.table_root(table)}/_staged/{uuid.uuid4().hex}"
+    def stage(self, df: DataFrame) -> str:
+        """Store rows that later writes need several times. The caller removes the
+        returned folder after those writes."""
+        path = f"{self.root}/{self.namespace}/_staged/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return path
 
