@@ -6,8 +6,9 @@ earlier: in a document with a smaller id, or earlier in the same document.
 The work is a suffix sort, cut to the suffixes that can matter:
 
 1. Every ``width``-byte string has an anchor, the smallest hash of the short
-   strings inside it. Equal strings have equal anchors, so a string whose
-   anchor is unique in the corpus is unique itself and is never sorted.
+   strings inside it, at the first place that has it. Equal strings have equal
+   anchors, so a string whose anchor has no second place in the corpus is unique
+   itself and is never sorted. In periodic text each period is a place.
 2. The remaining suffixes are dealt into buckets by anchor and sorted one block
    of buckets at a time. Ties beyond the first bytes are settled by the ranks of
    a difference-cover sample: for any two positions there is a small shift that
@@ -59,8 +60,8 @@ def gram_hashes(buf: np.ndarray) -> np.ndarray:
 
 
 def anchor_runs(buf: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: int):
-    """Runs of neighbouring strings with one anchor: (document index, start in
-    ``buf``, number of strings, anchor)."""
+    """Runs of neighbouring strings with one anchor at one place: (document index,
+    start in ``buf``, number of strings, anchor)."""
     out = []
     fits = np.flatnonzero(ends - begins >= width)
     at = 0
@@ -68,14 +69,16 @@ def anchor_runs(buf: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: in
         stop = max(at + 1, int(np.searchsorted(ends[fits], begins[fits[at]] + SLICE)))
         own = fits[at:stop]
         lo, hi = begins[own[0]], ends[own[-1]]
-        low, span, size = gram_hashes(buf[lo:hi]), width - GRAM + 1, 1
+        grams, span, size = gram_hashes(buf[lo:hi]), width - GRAM + 1, 1
+        low = grams
         while 2 * size <= span:
             low = np.minimum(low[:-size], low[size:])
             size *= 2
         n = hi - lo - width + 1
         low = np.minimum(low[:n], low[span - size:span - size + n])
         first, past = begins[own] - lo, ends[own] - lo - width + 1
-        cuts = np.unique(np.concatenate([np.flatnonzero(low[1:] != low[:-1]) + 1, first, past]))
+        moved = (low[1:] != low[:-1]) | (grams[:n - 1] == low[:-1])  # another anchor, or its place is left behind
+        cuts = np.unique(np.concatenate([np.flatnonzero(moved) + 1, first, past]))
         doc = np.searchsorted(first, cuts, "right") - 1
         length = np.diff(np.append(cuts, n))
         good = (cuts < past[doc]) & (length > 0)

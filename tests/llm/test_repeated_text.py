@@ -53,6 +53,13 @@ def test_matches_brute_force(spark, monkeypatch, crowded):
         {k: sorted(v) for k, v in texts.items()}
 
 
+@pytest.mark.parametrize("text", ["a " + "the " * 60, "-" * 150, "".join(f"{i} " for i in range(60)) + "a line of some length, again and again; " * 5 + "end"])
+def test_periodic_text_of_one_document(spark, text):
+    got = remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string"), WIDTH).first()
+    assert got.n_removed > 0
+    assert (bytes(got.kept), got.n_removed, got.n_spans) == brute([(1, text)])[1, text]
+
+
 def test_empty_table_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, anchor string, marks int")
     assert remove_repeats(empty).count() == 0
