@@ -12,8 +12,9 @@ how often each occurs) reaches a threshold.
 3. Each candidate is verified on its exact shingles.
 
 Items and documents of fewer than five words have no shingle and match nothing;
-so do null texts. Rows of ``docs`` equal in id and text are reported once. Empty
-tables give an empty result.
+so do null texts. Rows of ``docs`` equal in id and text are reported once.
+Benchmark rows that share an ``item_id``, or have none, are each searched for and
+reported as one item, by the best match. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     of the window) and ``similarity`` of the best window per document and item."""
     items = benchmark.select("item_id", words("text").alias("tokens")).select(
         "item_id", F.size("tokens").alias("length"), shingles(F.col("tokens")).alias("grams")).where(F.size("grams") > 0)
-    items = stored(items.withColumn("print", simhash(F.col("grams"))), "benchmark-items")
+    items = items.select("*", simhash(F.col("grams")).alias("print"), F.xxhash64("grams").alias("wording"))
+    items = stored(items.dropDuplicates(["item_id", "length", "wording"]), "benchmark-items")
     places = stored(items.select("length", F.posexplode("grams").alias("offset", "gram")).distinct(), "benchmark-shingles")
     texts = identified(docs)
     tokens = texts.select("doc_id", "doc", "tag", words("text").alias("tokens"))
@@ -79,7 +81,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     near = (window.select("*", F.posexplode(blocks(F.col("part_print"))).alias("block", "bits"))
             .join(items.select("*", F.posexplode(blocks(F.col("print"))).alias("block", "bits")), ["length", "block", "bits"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("part_print"))) <= RADIUS)
-            .dropDuplicates(["doc", "tag", "item_id", "start"]))
+            .dropDuplicates(["doc", "tag", "item_id", "length", "wording", "start"]))
     return (near.withColumn("similarity", similarity(F.col("part"), F.col("grams"))).where(F.col("similarity") >= threshold)
             .groupBy("doc_id", "doc", "tag", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
             .select("doc_id", "doc", "tag", "item_id", (-F.col("best.back")).alias("start"), F.col("best.similarity").alias("similarity")))

@@ -44,6 +44,16 @@ def test_matches_every_window(spark):
     assert {(x.doc_id, x.item_id): round(x.similarity, 9) for x in got} == brute(docs, items)
 
 
+def test_items_that_share_an_id(spark):
+    question = [f"q{i}" for i in range(40)]
+    ending = lambda k: " ".join(question[:40 - k] + [f"e{k}x{i}" for i in range(k)])  # similar prints, each its own item
+    for item_id in (7, None):
+        items = [(item_id, ending(k)) for k in range(12)]
+        docs = [(k, text) for k, (_, text) in enumerate(items)]
+        got = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+        assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in got.collect()} == {(k, item_id, 0, 1.0) for k in range(12)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
