@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import (class_lm, decontaminate, main_text, near_duplicates, neighbours, packing, quality, repeated_text, token_counts,
-                          url_filter)
+from starflow.llm import (class_lm, decontaminate, language, main_text, near_duplicates, neighbours, packing, quality, repeated_text,
+                          token_counts, url_filter)
 from starflow.llm.common import read_table
 
 #: Hosts and path beginnings with a fixed verdict.
@@ -71,3 +71,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_pages(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; ``held_out`` ones were not learned from."""
+    learned = quality.fold(3) != 1
+    return language.identify(read_table(spark, folder, "documents"), learned).select(
+        F.col("row.doc_id").alias("doc_id"), (quality.fold(3, "row.doc_id") == 1).alias("held_out"), "lang_pred", "score")
