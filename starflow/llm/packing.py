@@ -24,16 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PIECES = 4096  # pieces packed together, on average
+AHEAD = 100  # texts whose new words are encoded together
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds(dict):
     """Ids of white-space separated words as little-endian 32-bit bytes.
 
-    The tokenizer must drop white space and never join text across it. The
-    memory is bounded: it is emptied after LIMIT words."""
+    The tokenizer must drop white space, never join text across it, and take
+    punctuation apart from a letter before it. The memory is bounded: it is
+    emptied after LIMIT words."""
 
     LIMIT = 1_000_000
+    TOGETHER = 500  # words encoded in one call
+    STOPS = b".,;:!?"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -42,10 +46,29 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u4").tobytes()
+        stem = word.rstrip(self.STOPS)
+        if len(stem) < len(word) and stem.decode("utf-8")[-1:].lower().isalpha():
+            value = self[stem] + self[word[len(stem):]]
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+            value = np.array(ids, "<u4").tobytes()
+        self[word] = value
         return value
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encodes the new words of letters alone, many in a call: the tokenizer
+        takes each as one unit, by whose number the ids are told apart."""
+        new = [w for w in {w.rstrip(self.STOPS) for w in words if w not in self} if w not in self and w.decode("utf-8").isalpha()]
+        if len(self) + len(new) > self.LIMIT:
+            self.clear()
+        for at in range(0, len(new), self.TOGETHER):
+            some = new[at:at + self.TOGETHER]
+            found = self.tokenizer.encode(b" ".join(some).decode("utf-8"), add_special_tokens=False)
+            units, ids = np.array(found.word_ids), np.array(found.ids, "<u4").tobytes()
+            if len(units) and units[-1] == len(some) - 1:  # else some word was taken apart: leave them to single calls
+                ends = (4 * np.searchsorted(units, np.arange(len(some) + 1))).tolist()
+                self.update((w, ids[a:b]) for w, a, b in zip(some, ends, ends[1:]))
+
 
 def token_pieces(tokenizer_path: str, end_id: int, length: int):
     """Tokenizes each text and cuts it into pieces of at most ``length`` ids."""
@@ -54,10 +77,12 @@ def token_pieces(tokenizer_path: str, end_id: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_path)
         for b in batches:
+            for at in range(0, len(b), AHEAD):
+                words.learn({w for t in b["text"][at:at + AHEAD] if t.is_valid for w in t.as_buffer().to_pybytes().split()})
             out = []
             for doc, text in zip(b["doc_id"].to_pylist(), b["text"]):
-                data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                ids = memoryview(b"".join(map(words.__getitem__, data.split())) + end)
+                parts = text.as_buffer().to_pybytes().split() if text.is_valid else []
+                ids = memoryview(b"".join(map(words.__getitem__, parts)) + end)
                 n = len(ids) // 4
                 out += [(doc, s, min(length, n - s), zlib.crc32(ids[4 * s:4 * (s + length)]), n) for s in range(0, n, length)]
             columns = zip(*out) if out else [[]] * 5
