@@ -128,7 +128,8 @@ def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(known: DataFrame, sample: int):
     """Languages, slot rarities and calibrated weights learned from ``known``
     (``doc_id``, ``text`` and ``lang``, none null); None when it is empty."""
-    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
+    sizes = dict(known.groupBy("lang").count().collect())
+    languages = sorted(sizes)
     if not languages:
         return None
     totals = known.select("text").mapInArrow(document_frequencies, "slot long, texts long").groupBy("slot").agg(F.sum("texts")).toArrow()
@@ -136,9 +137,15 @@ def fit(known: DataFrame, sample: int):
     rarity = np.full(SLOTS, float(seen[slot < 0].sum()))
     rarity = np.log((1 + rarity) / (1 + np.bincount(slot[slot >= 0], seen[slot >= 0], SLOTS))) + 1
 
+    # A range of hashes that holds about twice a language's share of the sample, so
+    # that few texts leave their tasks however many there are.
+    each = max(1, sample // len(languages))
+    reach = {lang: int(min(1, (2 * each + 20) / n) * 2 ** 62) for lang, n in sizes.items()}
+    limit = F.create_map(*[F.lit(x) for pair in reach.items() for x in pair])[F.col("lang")]
+    order = F.shiftrightunsigned(F.xxhash64("doc_id"), 2)
     first = Window.partitionBy("lang").orderBy("order", "text")
-    chosen = (known.withColumn("order", F.xxhash64("doc_id")).withColumn("place", F.row_number().over(first))
-              .where(F.col("place") <= max(1, sample // len(languages))).select("lang", "order", "text"))
+    chosen = (known.withColumn("order", order).where(F.col("order") <= limit).withColumn("place", F.row_number().over(first))
+              .where(F.col("place") <= each).select("lang", "order", "text"))
     rows = chosen.mapInArrow(counted, "lang string, order long, slots array<int>, counts array<int>").toArrow()
     rows = rows.sort_by([("order", "ascending"), ("lang", "ascending")])
     labels = np.searchsorted(np.array(languages, object), rows["lang"].to_numpy())
