@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starflow.plans.pipeline import SalesPipeline
 from starflow.plans.specs import FACT_TABLE, SALES_DIMENSIONS
 from starflow.sources.files import read_parquet
-from starflow.sources.schemas import RAW_SCHEMA
+from starflow.sources.schemas import LINE_SCHEMA, RAW_SCHEMA
 from starflow.sources.storage import new_run_dir
 
 RAW_TABLE = "car_sales_raw"
@@ -28,6 +28,11 @@ def read_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(sf_dir, RAW_TABLE), RAW_SCHEMA)
 
 
+def read_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed whose sales lines carry an id, read with its declared schema."""
+    return read_parquet(spark, table_path(sf_dir, "car_sales_lines"), LINE_SCHEMA)
+
+
 def read_stored(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A stored gold table (``dim_model`` ... ``fact_sales``) as delivered."""
     return spark.read.parquet(table_path(sf_dir, f"gold_{name}"))

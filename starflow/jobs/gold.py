@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.jobs import new_pipeline, read_raw, stored_gold
+from starflow.jobs import new_pipeline, read_lines, read_raw, stored_gold
+from starflow.plans.lines import LINE_TABLE, load_lines
 from starflow.plans.pipeline import SalesPipeline, delivery_numbers
 from starflow.plans import quality, reports
 from starflow.plans.dimensions import build_dimension
 from starflow.plans.facts import fact_rows, with_part
+from starflow.plans.report_changes import BranchMonths
 from starflow.plans.specs import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_TABLE,
                                   GOLD_TABLES, SALES_DIMENSIONS, DimensionSpec)
-from starflow.sources.schemas import FACT_COLUMNS
+from starflow.plans.withdraw import withdraw_load
+from starflow.sources.schemas import FACT_COLUMNS, LINE_FACT_SCHEMA
 
 
 def _initial_dimension(spark: SparkSession, sf_dir: str, spec: DimensionSpec) -> DataFrame:
@@ -148,6 +151,38 @@ def gold_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("Revenue", "Units_sold", "Unit_price", "Branch_ID", "BranchName", "Dealer_ID", "DealerName", "Model_ID", "Date_ID")
 
 
+# The delivery that proved faulty and is taken back.
+FAULTY_LOAD = 12
+
+
+def gold_withdraw_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored fact table after all deliveries were applied and a faulty one was
+    taken back, with the rows it had replaced."""
+    pipeline = _incremental(spark, sf_dir, "gold_withdraw_load", GOLD_TABLES, True, None)
+    withdraw_load(pipeline, FAULTY_LOAD)
+    return pipeline.table(FACT_TABLE).select(*FACT_COLUMNS)
+
+
+def fact_sales_by_line(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table of a feed whose lines carry an id, one row per line."""
+    pipeline, stored = new_pipeline(spark, "fact_sales_by_line"), stored_gold(spark, sf_dir)
+    pipeline.seed({spec.name: stored[spec.name] for spec in SALES_DIMENSIONS})
+    load_lines(pipeline, read_lines(spark, sf_dir))
+    return pipeline.store.read(LINE_TABLE, LINE_FACT_SCHEMA)
+
+
+def monthly_report_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published monthly figures that each delivery changed."""
+    pipeline = new_pipeline(spark, "monthly_report_changes")
+    pipeline.seed(stored_gold(spark, sf_dir))
+    report = BranchMonths(pipeline)
+    with pipeline.split_feed(read_raw(spark, sf_dir)) as feed:
+        for load in delivery_numbers(feed):
+            pipeline.run_incremental(feed, write_silver=False, load_ids=[load])
+            report.update(load)
+    return report.changes()
+
+
 def gold_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivery applied in order to silver and the stored star; returns
     each dataset's row count after the last delivery."""

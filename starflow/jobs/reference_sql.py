@@ -136,8 +136,12 @@ _KEYS = ["dim_dealer_key", "dim_branch_key", "dim_model_key", "dim_date_key"]
 _SAME_KEYS = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in _KEYS)
 _FACT_COLS = "Revenue, Units_sold, Unit_price, " + ", ".join(_KEYS)
 
-FACT_SALES_INCREMENTAL_SQL = f"""
-WITH f AS ({_star_facts(FOLDED_DIMS, with_load=True)}),
+
+def _merged_facts(loads: str = "TRUE") -> str:
+    """The stored fact table after the deliveries that meet a condition, in order,
+    with the keys that members have after all deliveries."""
+    return f"""
+WITH f AS (SELECT * FROM ({_star_facts(FOLDED_DIMS, with_load=True)}) WHERE {loads}),
 last AS (SELECT {', '.join(_KEYS)}, max(load_id) AS last_load FROM f GROUP BY ALL)
 SELECT {_FACT_COLS} FROM gold_fact_sales a
 WHERE NOT EXISTS (SELECT 1 FROM last b WHERE {_SAME_KEYS})
@@ -146,6 +150,63 @@ SELECT {', '.join('a.' + c.strip() for c in _FACT_COLS.split(','))} FROM f a
 JOIN last b ON {_SAME_KEYS} AND a.load_id = b.last_load
 """
 
+
+FACT_SALES_INCREMENTAL_SQL = _merged_facts()
+FACTS_WITHOUT_FAULTY_LOAD_SQL = _merged_facts("load_id <> 12")
+
+
+def _of_lines(sql: str) -> str:
+    """A query of the plain feed, asked of the feed whose lines carry an id."""
+    return sql.replace("car_sales_raw", "car_sales_lines")
+
+
+# With the id columns, each feed row is one fact row: the last change of a line stays.
+FACT_SALES_BY_LINE_SQL = f"""
+WITH last AS (
+  SELECT * FROM car_sales_lines
+  QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY load_id DESC, change_id DESC) = 1)
+SELECT r.line_id, r.Revenue, r.Units_sold,
+       CASE WHEN r.Units_sold <> 0 THEN CAST(r.Revenue AS DOUBLE) / CAST(r.Units_sold AS DOUBLE) END AS Unit_price,
+       dd.dim_dealer_key, db.dim_branch_key, dm.dim_model_key, dt.dim_date_key
+FROM last r
+LEFT JOIN ({_of_lines(FOLDED_DIMS['dim_dealer'])}) dd ON dd.Dealer_ID = r.Dealer_ID
+LEFT JOIN ({_of_lines(FOLDED_DIMS['dim_branch'])}) db ON db.Branch_ID = r.Branch_ID
+LEFT JOIN ({_of_lines(FOLDED_DIMS['dim_model'])}) dm ON dm.Model_ID = r.Model_ID
+LEFT JOIN ({_of_lines(FOLDED_DIMS['dim_date'])}) dt ON dt.Date_ID = r.Date_ID
+"""
+
+# A fact row counts from its delivery (a stored one: from the start, load 0) until the
+# next delivery that holds its four keys. So every row adds once and is taken off once.
+MONTHLY_REPORT_CHANGES_SQL = f"""
+WITH f AS (SELECT * FROM ({_star_facts(FOLDED_DIMS, with_load=True)})
+           UNION ALL SELECT {_FACT_COLS}, 0 FROM gold_fact_sales),
+spans AS (SELECT {', '.join(_KEYS)}, load_id, lead(load_id) OVER (PARTITION BY {', '.join(_KEYS)} ORDER BY load_id) AS until
+          FROM (SELECT DISTINCT {', '.join(_KEYS)}, load_id FROM f)),
+events AS (SELECT *, 1 AS s FROM f UNION ALL
+           SELECT {', '.join('a.' + c.strip() for c in _FACT_COLS.split(','))}, b.until, -1
+           FROM f a JOIN spans b ON {_SAME_KEYS} AND a.load_id = b.load_id WHERE b.until IS NOT NULL),
+steps AS (
+  SELECT e.load_id, CASE WHEN regexp_full_match(d.Date_ID, 'DT[0-9]{{8}}')
+           THEN CAST(date_trunc('month', try_strptime(substr(d.Date_ID, 3), '%Y%m%d')) AS DATE) END AS month,
+         b.Branch_ID, sum(s) AS lines, count(Units_sold) FILTER (s = 1) - count(Units_sold) FILTER (s = -1) AS un,
+         coalesce(sum(s * Units_sold), 0) AS u,
+         count(Revenue) FILTER (s = 1) - count(Revenue) FILTER (s = -1) AS rn, coalesce(sum(s * Revenue), 0) AS r
+  FROM events e LEFT JOIN ({FOLDED_DIMS['dim_date']}) d ON d.dim_date_key = e.dim_date_key
+  LEFT JOIN ({FOLDED_DIMS['dim_branch']}) b ON b.dim_branch_key = e.dim_branch_key GROUP BY ALL),
+sums AS (SELECT load_id, month, Branch_ID, sum(lines) OVER w AS l, sum(un) OVER w AS un, sum(u) OVER w AS u,
+                sum(rn) OVER w AS rn, sum(r) OVER w AS r
+         FROM steps WINDOW w AS (PARTITION BY month, Branch_ID ORDER BY load_id)),
+figures AS (SELECT load_id, month, Branch_ID, l, CASE WHEN un > 0 THEN u END AS u, CASE WHEN rn > 0 THEN r END AS r FROM sums),
+pairs AS (SELECT load_id, month, Branch_ID,
+                 CAST(coalesce(lag(l) OVER w, 0) AS BIGINT) AS lines_before, CAST(l AS BIGINT) AS lines_after,
+                 CAST(lag(u) OVER w AS BIGINT) AS units_before, CAST(u AS BIGINT) AS units_after,
+                 CAST(lag(r) OVER w AS BIGINT) AS revenue_before, CAST(r AS BIGINT) AS revenue_after
+          FROM figures WINDOW w AS (PARTITION BY month, Branch_ID ORDER BY load_id))
+SELECT * FROM pairs WHERE load_id > 0 AND (lines_before, units_before, revenue_before)
+  IS DISTINCT FROM (lines_after, units_after, revenue_after)
+"""
+
+
 def _one_batch_dimension(bk: str, attr: str | None, key: str, stored: str) -> str:
     """A stored dimension after the whole feed is applied as one delivery."""
     if attr is None:
@@ -533,6 +594,9 @@ REFERENCE_SQL = {
     "dim_dealer_incremental": DIM_DEALER_INCREMENTAL_SQL,
     "dim_date_incremental": DIM_DATE_INCREMENTAL_SQL,
     "fact_sales_incremental": FACT_SALES_INCREMENTAL_SQL,
+    "gold_withdraw_load": FACTS_WITHOUT_FAULTY_LOAD_SQL,
+    "fact_sales_by_line": FACT_SALES_BY_LINE_SQL,
+    "monthly_report_changes": MONTHLY_REPORT_CHANGES_SQL,
     "fact_incremental_catchup": FACT_SALES_INCREMENTAL_SQL,
     "gold_incremental_load": GOLD_INCREMENTAL_LOAD_SQL,
     "gold_load_replay": GOLD_LOAD_REPLAY_SQL,

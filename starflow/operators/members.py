@@ -27,11 +27,17 @@ def latest_value(value: str, order: str = "loaded_at") -> Column:
 def member_attributes(df: DataFrame, business_key: str, attributes: Sequence[str],
                       order: str = "loaded_at", by: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL business key (per ``by`` group), each attribute taken
-    with :func:`latest_value`. Keys compare exactly: nothing is trimmed."""
+    with :func:`latest_value`. Keys compare exactly: nothing is trimmed.
+
+    A single attribute is first reduced to one row per key and value, with the
+    greatest ``order``. That is a hash aggregate, so the rows are not sorted; only
+    the few values of each member enter the aggregate that needs a sort."""
     rows = df.where(F.col(business_key).isNotNull())
     keys = [business_key, *by]
     if not attributes:
         return rows.select(*keys).distinct()
+    if len(attributes) == 1:
+        rows = rows.groupBy(*keys, *attributes).agg(F.max(order).alias(order))
     return rows.groupBy(*keys).agg(*[latest_value(a, order).alias(a) for a in attributes])
 
 

@@ -36,6 +36,17 @@ def upsert_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str],
                                             for c in target.columns]))
 
 
+def match_keys(rows: DataFrame, keys: DataFrame, columns: Sequence[str], how: str,
+               broadcast: bool = False) -> DataFrame:
+    """The ``rows`` whose ``columns`` equal those of any row of ``keys``
+    (``how="left_semi"``) or of none (``"left_anti"``), NULL matching NULL.
+    Repeated keys change nothing. ``broadcast`` is for callers that have checked
+    the size of ``keys``: ``rows`` are then not shuffled."""
+    k = keys.select(*columns)
+    k = (F.broadcast(k) if broadcast else k).alias("k")
+    return rows.alias("r").join(k, [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in columns], how)
+
+
 def upsert_replace(target: DataFrame, source: DataFrame, keys: Sequence[str],
                    broadcast: bool = False) -> DataFrame:
     """Composite-key upsert that replaces groups: every target row whose ``keys``
@@ -47,13 +58,6 @@ def upsert_replace(target: DataFrame, source: DataFrame, keys: Sequence[str],
     are then broadcast, so the (large) target streams through the anti-join
     without being shuffled. Otherwise Spark chooses the join.
     """
-    keys = list(keys)
-    t = target.alias("t")
-    # Repeated keys on the right side do not change an anti-join, so the source
-    # keys are used as they are, without an extra aggregate and shuffle.
-    s = source.select(*keys)
-    s = (F.broadcast(s) if broadcast else s).alias("s")
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    kept = t.join(s, cond, "left_anti")
+    kept = match_keys(target, source, keys, "left_anti", broadcast)
     return kept.unionByName(source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c)
                                             for c in target.columns]))

@@ -12,8 +12,9 @@ is not lost and newer data still wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,12 @@ class SalesPipeline:
             raise LookupError(f"gold table {name} has not been written")
         return df
 
+    def fact_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The fact rows of some of the table's folders, perhaps none."""
+        if not folders:
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        return self.spark.read.schema(FACT_SCHEMA).parquet(*folders)
+
     def dimensions(self) -> dict:
         return {spec: self.table(spec.name) for spec in SALES_DIMENSIONS}
 
@@ -101,7 +108,7 @@ class SalesPipeline:
         def store(name):
             cols = FACT_COLUMNS if name == FACT_TABLE else DIMENSIONS_BY_NAME[name].columns
             rows = tables[name].select(*cols)
-            self.store.write(with_part(rows) if name == FACT_TABLE else rows, name)
+            self.store.write(with_part(rows) if name == FACT_TABLE else rows, name, afresh=True)
 
         in_parallel(store, [n for n in GOLD_TABLES if n in tables])
 
@@ -115,9 +122,9 @@ class SalesPipeline:
         loads = delivery_numbers(raw)
         overwrite_parquet(to_silver(raw), self.silver_path, partition_by=["load_id"])
         silver = self.silver()
-        in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name, loads),
+        in_parallel(lambda spec: self.store.write(build_dimension(silver, spec), spec.name, loads, afresh=True),
                     SALES_DIMENSIONS)
-        self.store.write(with_part(fact_rows(silver, self.dimensions())), FACT_TABLE, loads)
+        self.store.write(with_part(fact_rows(silver, self.dimensions())), FACT_TABLE, loads, afresh=True)
         return self.row_counts()
 
     # -- incremental ---------------------------------------------------------
@@ -185,8 +192,7 @@ class SalesPipeline:
             rows = self.spark.read.schema(f"{FACT_SCHEMA.toDDL()}, {PART} STRING").parquet(staged)
             sizes = {r[0]: r[1] for r in rows.groupBy(PART).count().collect()}
             touched, kept = self.store.split_folders(FACT_TABLE, sizes)
-            stored = (self.spark.read.schema(FACT_SCHEMA).parquet(*touched) if touched
-                      else self.spark.createDataFrame([], FACT_SCHEMA))
+            stored = self.fact_folders(touched)
             self.store.write(with_part(merge_facts(stored, rows, sum(sizes.values()))), FACT_TABLE, loads, kept)
         finally:
             storage.remove_own_output(self.spark, staged)
@@ -208,8 +214,24 @@ class SalesPipeline:
             load_ids = delivery_numbers(raw)
         pending = [k for k in sorted(load_ids) if not self.is_applied(k, tables)]
         step = loads_per_commit or max(1, len(pending))
-        for i in range(0, len(pending), step):
-            self.apply_loads(raw, pending[i:i + step], tables, write_silver)
+        if len(pending) <= step:
+            if pending:
+                self.apply_loads(raw, pending, tables, write_silver)
+            return
+        # Late deliveries are merged with later ones, so these are needed as well.
+        with self.split_feed(raw.where(F.col("load_id") >= pending[0])) as rows:
+            for i in range(0, len(pending), step):
+                self.apply_loads(rows, pending[i:i + step], tables, write_silver)
+
+    @contextmanager
+    def split_feed(self, raw: DataFrame) -> Iterator[DataFrame]:
+        """The feed stored by delivery for as long as it is needed: one scan splits
+        it, and each commit then reads only its own delivery."""
+        split = self.store.stage(raw.hint("rebalance", "load_id"), partition_by=["load_id"])
+        try:
+            yield read_parquet(self.spark, split, raw.schema)
+        finally:
+            storage.remove_own_output(self.spark, split)
 
     def merge_report(self, raw: DataFrame) -> DataFrame:
         """Apply the deliveries of ``raw``, none of them applied before, and report

@@ -126,16 +126,28 @@ class TableStore:
     def applied_loads(self, table: str) -> frozenset[int]:
         """The raw deliveries that the current version contains, in whatever
         order they were applied."""
-        cur = self.current(table)
-        if cur is None:
+        return self.loads_of(table, self.current(table))
+
+    def loads_of(self, table: str, version: Version | None) -> frozenset[int]:
+        """The raw deliveries that ``version`` contains; none without a version."""
+        if version is None:
             return frozenset()
-        applied = storage.read_text(self.spark, self._record(table, cur.number)).partition("\n")[0]
+        applied = storage.read_text(self.spark, self._record(table, version.number)).partition("\n")[0]
         return frozenset(map(int, applied.split()))
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the current version's rows: one per part, or a
-        single one when the table is not stored in parts."""
-        cur = self.current(table)
+    def base(self, table: str) -> Version | None:
+        """The newest committed version that was written afresh, not by a merge:
+        the state that the deliveries since then were merged into."""
+        found = [v for v in self.versions(table) if storage.exists(self.spark, self._base_mark(table, v.number))]
+        return found[-1] if found else None
+
+    def _base_mark(self, table: str, number: int) -> str:
+        return f"{self.table_root(table)}/_base/v{number:08d}"
+
+    def folders(self, table: str, version: Version | None = None) -> list[str]:
+        """The folders that hold the rows of a version, by default the current one:
+        one per part, or a single one when the table is not stored in parts."""
+        cur = version or self.current(table)
         if cur is None:
             return []
         own = [f"{cur.path}/{n}" for n in storage.list_dir_names(self.spark, cur.path) if n.startswith(f"{PART}=")]
@@ -152,11 +164,13 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*folders)
 
-    def split_folders(self, table: str, parts: Iterable[str]) -> tuple[list[str], list[str]]:
-        """The current folders that may hold rows of ``parts``, and the others."""
+    def split_folders(self, table: str, parts: Iterable[str],
+                      version: Version | None = None) -> tuple[list[str], list[str]]:
+        """The folders of a version, by default the current one, that may hold rows
+        of ``parts``, and the others."""
         names = {f"{PART}={p}" for p in parts}
         touched, kept = [], []
-        for folder in self.folders(table):
+        for folder in self.folders(table, version):
             name = folder.rsplit("/", 1)[1]
             (touched if name in names or not name.startswith(f"{PART}=") else kept).append(folder)
         return touched, kept
@@ -167,16 +181,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, table: str, loads: Iterable[int] = (), keep: Iterable[str] = ()) -> Version:
+    def write(self, df: DataFrame, table: str, loads: Iterable[int] = (), keep: Iterable[str] = (),
+              afresh: bool = False) -> Version:
         """Write ``df`` as the next version, which contains the deliveries
         ``loads``, and point the catalog at it. With a column ``part`` the rows are
-        stored in parts, and the folders ``keep`` of earlier versions stay in use."""
+        stored in parts, and the folders ``keep`` of earlier versions stay in use.
+        ``afresh`` marks rows that do not build on the version before (:meth:`base`)."""
         taken = self.versions(table, committed=False)
         root = self.table_root(table)
         number = (taken[-1].number if taken else 0) + 1
         applied = "\n".join([" ".join(map(str, sorted(loads))), *[k.removeprefix(f"{root}/") for k in keep]])
         while not storage.create_text(self.spark, self._record(table, number), applied):
             number += 1
+        if afresh:
+            storage.create_text(self.spark, self._base_mark(table, number), "")
         path = f"{root}/v{number:08d}"
         in_parts = PART in df.columns
         try:
@@ -203,11 +221,11 @@ class TableStore:
         else:
             register_table(self.spark, self.qualified(table), folders[0])
 
-    def stage(self, df: DataFrame) -> str:
+    def stage(self, df: DataFrame, partition_by: Iterable[str] = ()) -> str:
         """Store rows that later writes need several times. The caller removes the
         returned folder after those writes."""
         path = f"{self.root}/{self.namespace}/_staged/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         return path
 
     def attach(self, tables: list[str]) -> None:

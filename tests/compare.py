@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["car_sales_raw", "gold_dim_model", "gold_dim_branch", "gold_dim_dealer",
+TABLES = ["car_sales_raw", "car_sales_lines", "gold_dim_model", "gold_dim_branch", "gold_dim_dealer",
           "gold_dim_date", "gold_fact_sales"]
 
 
