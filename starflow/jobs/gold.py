@@ -13,6 +13,7 @@ from starflow.plans.facts import fact_rows, with_part
 from starflow.plans.report_changes import BranchMonths
 from starflow.plans.specs import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_TABLE,
                                   GOLD_TABLES, SALES_DIMENSIONS, DimensionSpec)
+from starflow.plans.summaries import LoadSummaries, load_ranges
 from starflow.plans.withdraw import withdraw_load
 from starflow.sources.schemas import FACT_COLUMNS, LINE_FACT_SCHEMA
 
@@ -137,6 +138,14 @@ def sales_dashboard_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(pipeline.store.qualified("sales_monthly"))
 
 
+def sales_by_load_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, dealers and median unit price per branch over every range of deliveries,
+    from one stored summary per delivery."""
+    summaries = LoadSummaries(new_pipeline(spark, "sales_by_load_range").store, "branch_load_summaries", "Branch_ID")
+    summaries.add(read_raw(spark, sf_dir))
+    return load_ranges(summaries.read(), "Branch_ID")
+
+
 def gold_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored star after deliveries that arrive out of order: every fifth
     one comes last. Facts carry business keys and current names, which do not

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starflow.jobs import read_raw, read_stored, stored_gold
+from starflow.jobs import read_lines, read_raw, read_stored, stored_gold
 from starflow.plans import quality
+from starflow.plans.identity import identity_groups
 from starflow.sources.schemas import RAW_COLUMNS
 from starflow.sources.storage import new_run_dir
 from starflow.sources.tables import write_external_table
@@ -59,3 +61,11 @@ def dimension_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def member_name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.member_name_history(read_raw(spark, sf_dir))
+
+
+def dealer_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dealers of both feeds that stand under several ids, grouped by their names. The
+    feeds come from two systems, A and B, whose ids are unrelated."""
+    feeds = {"A": read_raw(spark, sf_dir), "B": read_lines(spark, sf_dir)}
+    a, b = (rows.select(F.lit(source).alias("source"), "Dealer_ID", "DealerName") for source, rows in feeds.items())
+    return identity_groups(a.unionByName(b))

@@ -228,6 +228,10 @@ class TableStore:
         df.write.partitionBy(*partition_by).parquet(path)
         return path
 
+    def remove_staged(self, path: str) -> None:
+        """Delete rows that :meth:`stage` stored, once nothing reads them."""
+        storage.remove_own_output(self.spark, path)
+
     def attach(self, tables: list[str]) -> None:
         """Register the current version of each table in this session's catalog,
         as a new session must before reading the tables by name."""
