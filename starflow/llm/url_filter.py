@@ -18,11 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Terms of hosts and paths that carry no text worth training on.
-STRICT_TERMS = ("adult", "betting", "bets", "casino", "escort", "gambling", "malware", "phishing", "pills", "poker",
-                "porn", "spam", "torrent", "viagra", "warez", "xxx")
-SOFT_TERMS = ("ads", "affiliate", "bonus", "cheap", "clicks", "coupon", "crack", "deals", "discount", "download", "farm",
-              "free", "jackpot", "loan", "promo", "sex", "track", "tracker", "win", "winner")
+# Terms of hosts and paths that carry no text worth training on, by topic: gambling,
+# adult content, pills, copied software and fraud.
+STRICT_TERMS = (
+    "bet", "bets", "betting", "bookmaker", "bookmakers", "casino", "casinos", "gambling", "lotto", "poker", "roulette", "sportsbook",
+    "adult", "erotic", "erotica", "escort", "escorts", "hentai", "milf", "nudes", "porn", "porno", "pornography", "xxx",
+    "cialis", "pill", "pills", "viagra",
+    "keygen", "torrent", "torrents", "warez",
+    "malware", "phishing", "scam", "scams", "spam", "spammer", "spyware")
+# Terms that mark such pages only together: selling, advertising and prizes.
+SOFT_TERMS = (
+    "bargain", "bargains", "cheap", "cheapest", "coupon", "coupons", "deal", "deals", "discount", "discounts", "free", "loan", "loans",
+    "payday", "promo", "promos", "voucher", "vouchers",
+    "ad", "ads", "adserver", "affiliate", "affiliates", "click", "clicks", "farm", "popup", "track", "tracker", "trackers", "tracking",
+    "bonus", "bonuses", "giveaway", "jackpot", "jackpots", "prize", "prizes", "slots", "win", "winner", "winners",
+    "crack", "cracked", "cracks", "download", "downloads", "dating", "nude", "sex", "sexy")
 
 
 def find_terms(strict: Sequence[str], soft: Sequence[str]):

@@ -10,7 +10,8 @@ URLS = {
     "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
     "http://x.com/DE/1#/de/": ("x.com", "/DE/1", None, "allow"),
     "http://x.com/de/": ("x.com", "/de/", "com/de/", "block"),
-    "http://best-casinos.net/a": ("best-casinos.net", "/a", None, "allow"),
+    "http://best-casinos.net/a": ("best-casinos.net", "/a", None, "block"),
+    "http://the-casinoville.net/a": ("the-casinoville.net", "/a", None, "allow"),
     "http://the-casino.net/a": ("the-casino.net", "/a", None, "block"),
     "http://free.net/free/FREE": ("free.net", "/free/FREE", None, "allow"),
     "http://free.net/Cheap": ("free.net", "/Cheap", None, "block"),
