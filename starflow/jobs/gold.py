@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starflow.jobs import new_pipeline, read_lines, read_raw, stored_gold
+from starflow.jobs import new_pipeline, read_lines, read_raw, read_stored, stored_gold
 from starflow.plans.lines import LINE_TABLE, load_lines
 from starflow.plans.pipeline import SalesPipeline, delivery_numbers
 from starflow.plans import quality, reports
 from starflow.plans.dimensions import build_dimension
 from starflow.plans.facts import fact_rows, with_part
+from starflow.plans.history import DimensionHistory
 from starflow.plans.report_changes import BranchMonths
+from starflow.plans.sample import write_star_sample
 from starflow.plans.specs import (DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_TABLE,
                                   GOLD_TABLES, SALES_DIMENSIONS, DimensionSpec)
 from starflow.plans.summaries import LoadSummaries, load_ranges
 from starflow.plans.withdraw import withdraw_load
-from starflow.sources.schemas import FACT_COLUMNS, LINE_FACT_SCHEMA
+from starflow.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, LINE_FACT_SCHEMA
+from starflow.sources.tables import TableStore
 
 
 def _initial_dimension(spark: SparkSession, sf_dir: str, spec: DimensionSpec) -> DataFrame:
@@ -192,6 +196,30 @@ def monthly_report_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.changes()
 
 
+def gold_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each branch and dealer, after all deliveries were merged into
+    the histories that began with the stored dimensions."""
+    store, raw, histories = new_pipeline(spark, "gold_history_load").store, read_raw(spark, sf_dir), []
+    for member_type, spec in (("branch", DIM_BRANCH), ("dealer", DIM_DEALER)):
+        history = DimensionHistory(store, spec)
+        history.start(read_stored(spark, sf_dir, spec.name))
+        history.add(raw)
+        histories.append(history.read().select(F.lit(member_type).alias("member_type"), "*"))
+    return histories[0].unionByName(histories[1])
+
+
+def gold_star_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The facts of a small copy of the stored star, with the business keys found in the
+    copy's own dimensions."""
+    pipeline, stored = new_pipeline(spark, "gold_star_sample"), stored_gold(spark, sf_dir)
+    small = TableStore(spark, pipeline.root, f"{pipeline.store.namespace}_sample")
+    write_star_sample(small, stored[FACT_TABLE], {spec: stored[spec.name] for spec in SALES_DIMENSIONS})
+    rows = small.read(FACT_TABLE, FACT_SCHEMA)
+    for spec in SALES_DIMENSIONS:
+        rows = rows.join(small.read(spec.name, spec.schema).select(spec.key, spec.business_key), spec.key, "left")
+    return rows.select(*FACT_COLUMNS, "Branch_ID", "Dealer_ID", "Model_ID", "Date_ID")
+
+
 def gold_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivery applied in order to silver and the stored star; returns
     each dataset's row count after the last delivery."""

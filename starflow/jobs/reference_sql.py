@@ -554,7 +554,34 @@ SELECT g.*, revenue_year_to_date, revenue_year_ago
 FROM g JOIN pairs p ON p.month IS NOT DISTINCT FROM g.month AND p.Branch_ID IS NOT DISTINCT FROM g.Branch_ID
                    AND p.Model_Category IS NOT DISTINCT FROM g.Model_Category"""
 
+def _name_versions(member_type: str, bk: str, name: str, stored: str) -> str:
+    """Every version of a member's name with the sales delivered while it was valid."""
+    return f"""
+SELECT '{member_type}' AS member_type, v.k AS business_key, v.name, v.valid_from_load, v.valid_to_load,
+       count(r.load_id) AS sales_lines, CAST(sum(r.Revenue) AS BIGINT) AS revenue
+FROM (
+  SELECT k, name, load_id AS valid_from_load, lead(load_id) OVER (PARTITION BY k ORDER BY load_id NULLS FIRST) AS valid_to_load
+  FROM (
+    SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w AS begins
+    FROM (
+      SELECT {bk} AS k, {name} AS name, NULL AS load_id FROM {stored}
+      UNION ALL
+      SELECT m.{bk}, n.{name}, m.load_id
+      FROM (SELECT DISTINCT {bk}, load_id FROM car_sales_raw WHERE {bk} IS NOT NULL) m
+      LEFT JOIN ({_latest_names(bk, name, True)}) n USING ({bk}, load_id))
+    WINDOW w AS (PARTITION BY k ORDER BY load_id NULLS FIRST))
+  WHERE begins) v
+LEFT JOIN car_sales_raw r ON r.{bk} = v.k AND r.load_id >= coalesce(v.valid_from_load, r.load_id)
+  AND (v.valid_to_load IS NULL OR r.load_id < v.valid_to_load)
+GROUP BY v.k, v.name, v.valid_from_load, v.valid_to_load"""
+
+
+GOLD_HISTORY_LOAD_SQL = " UNION ALL ".join([
+    _name_versions("branch", "Branch_ID", "BranchName", "gold_dim_branch"),
+    _name_versions("dealer", "Dealer_ID", "DealerName", "gold_dim_dealer")])
+
 REFERENCE_SQL = {
+    "gold_history_load": GOLD_HISTORY_LOAD_SQL,
     "scan_parquet": RAW_ROWS_SQL,
     "scan_sql_path": SILVER_ROWS_SQL,
     "scan_table": "SELECT Dealer_ID, DealerName, dim_dealer_key FROM gold_dim_dealer",
