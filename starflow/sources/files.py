@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starflow.sources import storage
@@ -78,3 +79,24 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     partitions again gives the same folder, so the write is safe to repeat."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
+
+
+def add_new_rows(df: DataFrame, path: str, key: str, partition: str) -> None:
+    """Append the rows of ``df`` whose ``key`` a partitioned Parquet folder does not hold
+    yet; rows that share a key are the same row, sent again, and count once.
+
+    A row keeps its ``partition`` when it is sent again, so only the partitions that
+    ``df`` touches are read, and of these only the key. Files are added and never
+    changed. Repeating a write, even one that stopped half-way, adds just what is
+    missing. Let one writer add at a time: two at once could both add a row.
+    """
+    spark = df.sparkSession
+    fresh = df.dropDuplicates([key])
+    if storage.exists(spark, path):
+        touched = [r[0] for r in df.select(partition).distinct().collect()]
+        same = F.col(partition).isin([v for v in touched if v is not None])
+        if None in touched:
+            same = F.coalesce(same, F.lit(True))
+        held = spark.read.schema(df.schema).parquet(path).where(same)
+        fresh = fresh.join(held.select(key), key, "left_anti").select(*df.columns)
+    fresh.write.mode("append").partitionBy(partition).parquet(path)

@@ -35,4 +35,5 @@ FACT_KEYS = ["dim_dealer_key", "dim_branch_key", "dim_model_key", "dim_date_key"
 
 # A feed whose sales lines carry an id: each row is one delivery (change) of a line.
 LINE_SCHEMA = StructType([*_schema(("change_id", LongType()), ("line_id", LongType())).fields, *RAW_SCHEMA.fields])
+LINE_SILVER_SCHEMA = StructType([*LINE_SCHEMA.fields, *SILVER_SCHEMA.fields[len(RAW_COLUMNS):]])
 LINE_FACT_SCHEMA = StructType([*_schema(("line_id", LongType())).fields, *FACT_SCHEMA.fields])

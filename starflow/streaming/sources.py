@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from starflow.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
+from starflow.sources.schemas import RAW_SCHEMA
 
 
-def raw_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+               schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Raw sales files dropped in ``landing_dir``, read with the declared schema
     in arrival (modification time) order."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir).select(*RAW_COLUMNS)
+    return reader.parquet(landing_dir).select(*schema.fieldNames())
 
 
 def run_until_caught_up(query) -> None:
