@@ -16,7 +16,8 @@
 Equal vectors of a block are compared once and share their smallest ids. Vectors
 that are null, empty, zero or hold a null or non-finite component take no part,
 nor do those whose length is not the most common one. A query never finds rows
-with its own id. Fewer candidates than ``k`` are all returned; no usable query
+with its own id. A query row that is repeated is searched once; rows that share an id
+but not their vector share one list, the best of all of them. Fewer candidates than ``k`` are all returned; no usable query
 gives an empty result.
 """
 
@@ -160,7 +161,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     deal = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     own = rows.select("vec_id", "vector", F.lit(False).alias("is_query"), deal(blocks, 1).alias("block"), each(parts).alias("part"))
-    asked = rows.where("asks").select("vec_id", "vector", F.lit(True).alias("is_query"), each(blocks).alias("block"), deal(parts, 2).alias("part"))
+    asked = rows.where("asks").dropDuplicates(["vec_id", "vector"]).select("vec_id", "vector", F.lit(True).alias("is_query"), each(blocks).alias("block"), deal(parts, 2).alias("part"))
     found = own.union(asked).groupBy("block", "part").applyInArrow(
         search_block(largest or 0.0, k, recall), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
