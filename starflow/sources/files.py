@@ -47,7 +47,8 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     ``path``; only when that write has committed is the old folder moved aside
     (to ``<path>.previous-<id>``, kept for rollback) and the staging folder moved
     into place. Readers see the old contents until the new ones are complete,
-    and a failed write leaves the old folder untouched. Without it, Spark's own
+    and a failed write leaves the old folder untouched; if the new folder can't be moved
+    into place, the old one is moved back. Without it, Spark's own
     overwrite mode is used, which clears the folder before writing.
     Returns the folder the previous contents were moved to, or ``""``.
     """
@@ -69,7 +70,12 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     if storage.exists(spark, path):
         previous = f"{path.rstrip('/')}.previous-{tag}"
         storage.rename(spark, path, previous)
-    storage.rename(spark, staging, path)
+    try:
+        storage.rename(spark, staging, path)
+    except Exception:
+        if previous:
+            storage.rename(spark, previous, path)
+        raise
     return previous
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starflow.plans.silver import to_silver
-from starflow.sources.files import add_new_rows
+from starflow.sources import storage
+from starflow.sources.files import add_new_rows, overwrite_parquet
 from starflow.sources.mixed import read_mixed, schema_groups
 from starflow.sources.schemas import LINE_SILVER_SCHEMA, RAW_SCHEMA
 from starflow.streaming.lines import add_silver_lines, silver_line_stream
@@ -61,3 +62,18 @@ def test_stream_and_backfill_share_a_folder(spark, work_dir):
         silver_line_stream(spark, *stream)
     want = to_silver(lines, also=["change_id", "line_id"]).select(*LINE_SILVER_SCHEMA.fieldNames())
     assert rows(spark.read.schema(LINE_SILVER_SCHEMA).parquet(stream[1]).select(*want.columns)) == rows(want)
+
+
+def test_old_rows_return_when_the_new_folder_cannot_be_moved(spark, work_dir, monkeypatch):
+    overwrite_parquet(spark.range(3), work_dir)
+    rename = storage.rename
+
+    def failing(session, src, dst):
+        if ".staging-" in src:
+            raise OSError("made up for the test")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(storage, "rename", failing)
+    with pytest.raises(OSError, match="made up"):
+        overwrite_parquet(spark.range(9), work_dir)
+    assert spark.read.parquet(work_dir).count() == 3
