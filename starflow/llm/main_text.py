@@ -26,6 +26,7 @@ import re
 from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ OTHER = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|breadcrum
                    r"header|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|search|share|sharing|"
                    r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[^a-z])")
 HEADINGS = {"header", "h1", "h2", "h3", "h4", "h5", "h6"}
-MOST_PAIRS = 1_000_000  # children compared for one pair of elements; beyond, they are aligned in order
+FEW_PAIRS = 10_000  # children compared one by one for a pair of elements; beyond, row by row, with the same result
 REMEMBERED = 100_000  # pairs of elements whose alignment is kept, to bound memory
 
 
@@ -136,9 +137,8 @@ def align(a: list, b: list, known: dict) -> tuple[int, list]:
 def align_children(xs: list, ys: list, known: dict) -> Generator[tuple[list, list], tuple[int, list], tuple[int, list]]:
     """Aligns two lists of children. Yields each pair of elements whose own
     alignment it needs, and is sent the result."""
-    if len(xs) * len(ys) > MOST_PAIRS:
-        pairs = [(x, y) for x, y in zip(xs, ys) if tag_of(x) == tag_of(y)]
-        return 1 + len(pairs), pairs
+    if len(xs) * len(ys) > FEW_PAIRS:
+        return (yield from align_many(xs, ys, known))
     table = [[0] * (len(ys) + 1)]
     for x in xs:
         above, row = table[-1], [0]
@@ -166,6 +166,53 @@ def align_children(xs: list, ys: list, known: dict) -> Generator[tuple[list, lis
     return 1 + table[-1][-1], pairs[::-1]
 
 
+def align_many(xs: list, ys: list, known: dict) -> Generator[tuple[list, list], tuple[int, list], tuple[int, list]]:
+    """:func:`align_children` for long lists. What two children have in common depends on
+    their shapes alone, and long lists have few, so only one pair of each two shapes is
+    aligned. The table is computed by rows, of which two bits a cell are kept."""
+    places: dict[str, dict[str, list[int]]] = {}
+    for j, y in enumerate(ys):
+        places.setdefault(tag_of(y), {}).setdefault(shape(y), []).append(j)
+    common: dict[str, np.ndarray] = {}  # by shape of x: what it has in common with every y
+    row, up, left = np.zeros(len(ys) + 1, np.int64), [], []
+    for x in xs:
+        form = shape(x)
+        if form not in common:
+            sizes = np.zeros(len(ys), np.int32)
+            for at in places.get(tag_of(x), {}).values():
+                y = ys[at[0]]
+                sizes[at] = 1 if isinstance(x, str) else (known.get((id(x), id(y))) or (yield x, y))[0]
+            common[form] = sizes
+        above, sizes = row, common[form]
+        row = np.append(0, np.maximum.accumulate(np.maximum(above[1:], np.where(sizes, above[:-1] + sizes, 0))))
+        up.append(np.packbits(row[1:] == above[1:]))
+        left.append(np.packbits(row[1:] == row[:-1]))
+    pairs, i, j = [], len(xs) - 1, len(ys) - 1
+    while i >= 0 and j >= 0:
+        bit = 128 >> j % 8
+        if up[i][j // 8] & bit:
+            i -= 1
+        elif left[i][j // 8] & bit:
+            j -= 1
+        else:
+            pairs.append((xs[i], ys[j]))
+            i, j = i - 1, j - 1
+    return 1 + int(row[-1]), pairs[::-1]
+
+
+def shape(node) -> str:
+    """The tags of an element and all below it, and where its texts are."""
+    out, todo = [], [node]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, list):
+            out.append(node[0])
+            todo += [None, *reversed(node[1:])]
+        else:
+            out.append(")" if node is None else ".")
+    return " ".join(out)
+
+
 def tag_of(node) -> str:
     return "" if isinstance(node, str) else node[0]
 

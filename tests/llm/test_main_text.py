@@ -1,5 +1,8 @@
 """Text extraction from made-up pages."""
 
+import random
+
+from starflow.llm import main_text
 from starflow.llm.main_text import extract_pages
 
 
@@ -41,3 +44,21 @@ def test_class_names_hide_no_part_of_an_article(spark):
                       f'<p>It costs <a class="share-price">12.50</a></p><p class="ad">Buy {i}</p><div class="comments-list">c{i}</div>'
                       f'<footer>tags {i}</footer></article><h2 class="site-header">S{i}</h2></body>')
     assert extracted(spark, [page(1), page(2)]) == [f"T{i}\n\nSub\n\nIt costs 12.50" for i in (1, 2)]
+
+
+def test_long_lists_are_aligned_like_short_ones(monkeypatch):
+    """Whatever their length, lists of children are matched as the plain table says; a
+    row put in front does not shift the others."""
+    rnd = random.Random(5)
+
+    def tree(depth):
+        return [rnd.choice("abc"), *[tree(depth - 1) if depth and rnd.random() < 0.6 else "text" for _ in range(rnd.randrange(5))]]
+
+    pairs = [(["r", *[tree(2) for _ in range(9)]], ["r", *[tree(2) for _ in range(7)]]) for _ in range(40)]
+    short = [main_text.align(a, b, {}) for a, b in pairs]
+    monkeypatch.setattr(main_text, "FEW_PAIRS", 0)
+    assert [main_text.align(a, b, {}) for a, b in pairs] == short
+    monkeypatch.undo()
+    rows = [["li", ["b", f"name {i}"], f"value {i}"] for i in range(1500)]
+    size, matched = main_text.align(["ul", *rows], ["ul", ["p", "new"], *rows], {})
+    assert size == 1 + 4 * len(rows) and all(x is y for x, y in matched) and len(matched) == len(rows)
