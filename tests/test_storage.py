@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starflow.sources import storage
-from starflow.sources.files import overwrite_parquet, query_files, read_parquet, write_partitions
+from starflow.sources.files import open_writers, overwrite_parquet, query_files, read_parquet, write_partitions
 from starflow.sources.schemas import RAW_SCHEMA
 from starflow.sources.tables import TableStore, read_or_empty, write_external_table
 from rows import BATCH1, BATCH2, frame
@@ -39,6 +39,17 @@ def test_partition_rewrite_is_repeatable(spark, work_dir):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, frame(spark, BATCH1 + BATCH2).collect()))
 
 
+def test_partitioned_writes_sort_no_rows(spark, work_dir):
+    with open_writers(spark):
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+    # One task that meets its partitions in turn keeps one file open for each.
+    rows = spark.range(0, 40, 1, 1).selectExpr("id", "id % 4 AS k")
+    write_partitions(rows, f"{work_dir}/turns", ["k"])
+    assert [r.id for r in spark.read.parquet(f"{work_dir}/turns/k=1").collect()] == list(range(1, 40, 4))
+    assert len(spark.read.parquet(f"{work_dir}/turns").inputFiles()) == 4
+
+
 def test_table_store_versions(spark, work_dir):
     store = TableStore(spark, work_dir, "gold_store_test")
     df = frame(spark, BATCH1)
