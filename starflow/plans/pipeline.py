@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.plans.dimensions import build_dimension, delivered_members, merge_delivered
+from starflow.plans import facts as fact_plans
 from starflow.plans.facts import fact_rows, merge_facts, surviving_facts, with_part
 from starflow.plans.silver import to_silver
 from starflow.plans.specs import DIMENSIONS_BY_NAME, FACT_TABLE, GOLD_TABLES, SALES_DIMENSIONS, DimensionSpec
 from starflow.sources import storage
 from starflow.sources.files import overwrite_parquet, read_parquet, write_partitions
-from starflow.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, SILVER_SCHEMA
+from starflow.sources.schemas import FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA, SILVER_SCHEMA
 from starflow.sources.tables import PART, TableStore, ensure_namespace
 
 
@@ -79,7 +80,7 @@ class SalesPipeline:
         """The fact rows of some of the table's folders, perhaps none."""
         if not folders:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(*folders)
+        return self.store.read_folders(FACT_TABLE, folders, FACT_SCHEMA)
 
     def dimensions(self) -> dict:
         return {spec: self.table(spec.name) for spec in SALES_DIMENSIONS}
@@ -184,14 +185,22 @@ class SalesPipeline:
             storage.remove_own_output(self.spark, staged)
 
     def _merge_facts(self, batch: DataFrame, loads: Iterable[int]) -> None:
-        """Merge a batch of fact rows into the stored table, reading and rewriting
-        only the parts that hold its date keys. The batch is stored first: its
-        size, its parts and the merge then come from one run of the star join."""
+        """Merge a batch of fact rows into the stored table, touching only the parts
+        that hold its date keys. The batch is stored first: its size, its parts and
+        the merge then come from one run of the star join.
+
+        A small batch rewrites its parts. A large one is added beside the stored rows,
+        which it replaces when they are read: a merge then costs what the batch does,
+        however large the table is."""
         staged = self.store.stage(with_part(batch))
         try:
             rows = self.spark.read.schema(f"{FACT_SCHEMA.toDDL()}, {PART} STRING").parquet(staged)
             sizes = {r[0]: r[1] for r in rows.groupBy(PART).count().collect()}
             touched, kept = self.store.split_folders(FACT_TABLE, sizes)
+            in_parts = all(f"/{PART}=" in f for f in touched)
+            if touched and in_parts and sum(sizes.values()) > fact_plans.FACT_KEY_BROADCAST_ROWS:
+                self.store.write(rows, FACT_TABLE, loads, kept + touched, replaces=FACT_KEYS)
+                return
             stored = self.fact_folders(touched)
             self.store.write(with_part(merge_facts(stored, rows, sum(sizes.values()))), FACT_TABLE, loads, kept)
         finally:
@@ -218,8 +227,9 @@ class SalesPipeline:
             if pending:
                 self.apply_loads(raw, pending, tables, write_silver)
             return
-        # Late deliveries are merged with later ones, so these are needed as well.
-        with self.split_feed(raw.where(F.col("load_id") >= pending[0])) as rows:
+        # Late deliveries are merged with later ones already applied, so these are needed as well.
+        later = {k for t in tables for k in self.store.applied_loads(t) if k > pending[0]}
+        with self.split_feed(raw.where(F.col("load_id").isin(sorted(later.union(pending))))) as rows:
             for i in range(0, len(pending), step):
                 self.apply_loads(rows, pending[i:i + step], tables, write_silver)
 
@@ -227,7 +237,7 @@ class SalesPipeline:
     def split_feed(self, raw: DataFrame) -> Iterator[DataFrame]:
         """The feed stored by delivery for as long as it is needed: one scan splits
         it, and each commit then reads only its own delivery."""
-        split = self.store.stage(raw.hint("rebalance", "load_id"), partition_by=["load_id"])
+        split = self.store.stage(raw, partition_by=["load_id"])
         try:
             yield read_parquet(self.spark, split, raw.schema)
         finally:
@@ -238,11 +248,12 @@ class SalesPipeline:
         for each what its merge did to the fact table: rows before and after,
         replaced rows, added rows and distinct dates (NULL counting as one)."""
         sizes, before = [], self.table(FACT_TABLE).count()
-        for k in delivery_numbers(raw):
-            self.run_incremental(raw, write_silver=False, load_ids=[k])
-            after = self.table(FACT_TABLE).count()
-            sizes.append((k, before, after))
-            before = after
+        with self.split_feed(raw) as feed:
+            for k in delivery_numbers(feed):
+                self.run_incremental(feed, write_silver=False, load_ids=[k])
+                after = self.table(FACT_TABLE).count()
+                sizes.append((k, before, after))
+                before = after
         dates = F.count_distinct("Date_ID") + F.max(F.col("Date_ID").isNull().cast("int"))
         added = raw.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_added"), dates.alias("dates_touched"))
         merges = self.spark.createDataFrame(sizes, "load_id long, rows_before long, rows_after long")
@@ -257,39 +268,65 @@ class SalesPipeline:
         before and after the repeat (surrogate keys included).
 
         Both versions stay on storage, so the differences are computed in one
-        aggregate per table over all deliveries after the loads have run.
+        aggregate per table over all deliveries after the loads have run. Folders that
+        both versions hold are not read, unless the repeat added rows beside them that
+        differ from the delivery's own (:meth:`_changed_folders`).
         """
         self.ensure_namespaces()
         if load_ids is None:
             load_ids = delivery_numbers(raw)
         pairs: dict[str, list[tuple[int, list[str], list[str]]]] = {t: [] for t in GOLD_TABLES}
-        for k in sorted(load_ids):
-            self.apply_loads(raw, [k])
-            before = {t: self.store.folders(t) for t in GOLD_TABLES}
-            self.apply_loads(raw, [k], force=True)
-            for t in GOLD_TABLES:
-                pairs[t].append((k, before[t], self.store.folders(t)))
+        with self.split_feed(raw) as feed:
+            for k in sorted(load_ids):
+                self.apply_loads(feed, [k])
+                before = {t: self.store.folders(t) for t in GOLD_TABLES}
+                self.apply_loads(feed, [k], force=True)
+                for t in GOLD_TABLES:
+                    pairs[t].append((k, *self._changed_folders(t, before[t], self.store.folders(t))))
         out = None
         for table, versions in pairs.items():
-            part = symmetric_difference_counts(self.spark, versions).select(
+            part = symmetric_difference_counts(self.store, table, versions).select(
                 "load_id", F.lit(table).alias("dataset"), "changed_rows")
             out = part if out is None else out.unionByName(part)
         return out
 
-
-def symmetric_difference_counts(spark: SparkSession,
+    def _changed_folders(self, table: str, before: list[str], after: list[str]) -> tuple[list[str], list[str]]:
+        """The folders of two successive versions between which all their differences lie.
+
+        Parts with the same folders are the same. Where the later version only added
+        folders, they hide rows of the same keys. If they repeat the newest folders of
+        the version before row by row, they hide exactly these, and comparing the two
+        is enough; otherwise the changed parts are compared whole."""
+        names = {f.rsplit("/", 1)[1] for f in set(before) ^ set(after)}
+        old, new = ([f for f in side if f.rsplit("/", 1)[1] in names] for side in (before, after))
+        added = sorted(set(new) - set(old))
+        if not added or not set(old) < set(new):
+            return old, new
+        newest = sorted({f.rsplit("/", 1)[1]: f for f in sorted(old)}.values())
+        sides = [self.spark.read.schema(FACT_SCHEMA).parquet(*folders) for folders in (newest, added)]
+        signed = sides[0].withColumn("_sign", F.lit(1)).unionByName(sides[1].withColumn("_sign", F.lit(-1)))
+        differ = signed.groupBy(*FACT_COLUMNS).agg(F.sum("_sign").alias("_d")).where("_d <> 0")
+        return (old, new) if differ.limit(1).count() else ([], [])
+
+
+def symmetric_difference_counts(store: TableStore, table: str,
                                 versions: Sequence[tuple[int, list[str], list[str]]]) -> DataFrame:
     """For each ``(load_id, folders before, folders after)``, the number of rows in
-    the multiset symmetric difference of the two lists of Parquet folders."""
-    sides = None
+    the multiset symmetric difference of the two lists of the table's folders."""
+    spark, sides = store.spark, None
+    schema = FACT_SCHEMA if table == FACT_TABLE else DIMENSIONS_BY_NAME[table].schema
     for load_id, before, after in versions:
         for folders, sign in ((before, 1), (after, -1)):
-            df = spark.read.parquet(*folders).select(F.lit(load_id).cast("long").alias("load_id"),
+            if not folders:
+                continue
+            df = store.read_folders(table, folders, schema).select(F.lit(load_id).cast("long").alias("load_id"),
                                                  F.lit(sign).alias("_sign"), "*")
             sides = df if sides is None else sides.unionByName(df)
+    loads = spark.createDataFrame([(k,) for k, _, _ in versions], "load_id long")
+    if sides is None:
+        return loads.withColumn("changed_rows", F.lit(0).cast("long"))
     cols = [c for c in sides.columns if c not in ("load_id", "_sign")]
     per_row = sides.groupBy("load_id", *cols).agg(F.sum("_sign").alias("_d"))
     per_load = per_row.groupBy("load_id").agg(F.sum(F.abs("_d")).cast("long").alias("changed_rows"))
-    loads = spark.createDataFrame([(k,) for k, _, _ in versions], "load_id long")
     return (loads.join(per_load, "load_id", "left")
             .select("load_id", F.coalesce("changed_rows", F.lit(0)).cast("long").alias("changed_rows")))

@@ -80,7 +80,10 @@ class BranchMonths:
             return
         before = set(self.store.folders(FACT_TABLE, Version(shown, f"{self.store.table_root(FACT_TABLE)}/v{shown:08d}")))
         after = set(self.store.folders(FACT_TABLE))
-        staged = self.store.stage(self._sums(sorted(before - after), sorted(after - before)))
+        # A merge may add a folder beside the others of a part, so parts are compared whole.
+        changed_parts = {f.rsplit("/", 1)[1] for f in before ^ after}
+        gone, new = (sorted(f for f in side if f.rsplit("/", 1)[1] in changed_parts) for side in (before, after))
+        staged = self.store.stage(self._sums(gone, new))
         try:
             delta = self.spark.read.schema(REPORT_SCHEMA).parquet(staged)
             old = self.store.read(self.report)

@@ -15,19 +15,26 @@ A large table can be stored in parts, one folder per value of its column
 ``part``. A version then holds only the parts that were written anew, and its
 small file names the folders of earlier versions that it keeps. In the catalog
 such a table is a view over its current folders.
+
+A part may also lie in several folders, when a write added rows beside the stored
+ones in place of writing the part anew. The table then has key columns (``_keys``),
+and readers see, for each key, the rows of the newest folder that holds it.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starflow.sources import storage
+from starflow.sources.files import open_writers
 
 _VERSION = re.compile(r"v(\d{8})")
 
@@ -59,12 +66,41 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{escaped}'")
 
 
-def register_view(spark: SparkSession, name: str, root: str, folders: list[str]) -> None:
-    """Let ``name`` show the rows of ``folders``, all below ``root``, in one scan."""
-    inner = ",".join(f.removeprefix(f"{root}/") for f in folders)
+def register_view(spark: SparkSession, name: str, root: str, folders: list[str], keys: Sequence[str] = ()) -> None:
+    """Let ``name`` show the rows of ``folders``, all below ``root``. Parts that lie in
+    several folders show the newest rows of each of the ``keys``."""
+    def files(some: list[str]) -> str:
+        return f"parquet.`{root}/{{{','.join(f.removeprefix(f'{root}/') for f in some)}}}`"
+
+    single, several = split_overlaid(folders)
+    queries = [f"SELECT * FROM {files(single)}"] if single else []
+    if several:
+        last = f"max({_FOLDER_VERSION}) OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)})"
+        queries.append(f"SELECT * EXCEPT (_version, _last) FROM (SELECT *, {_FOLDER_VERSION} AS _version, {last} AS _last "
+                       f"FROM {files(several)}) WHERE _version = _last")
     namespace, view = name.split(".", 1)
     ensure_namespace(spark, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS SELECT * FROM parquet.`{root}/{{{inner}}}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS {' UNION ALL '.join(queries)}")
+
+
+# The version number in the path of a row's file: .../v00000007/part=3/<file>.
+_FOLDER_VERSION = "cast(substr(substring_index(_metadata.file_path, '/', -3), 2, 8) AS int)"
+
+
+def split_overlaid(folders: Iterable[str]) -> tuple[list[str], list[str]]:
+    """The folders of parts that lie in one folder, and those of parts in several."""
+    folders = list(folders)
+    names = Counter(f.rsplit("/", 1)[1] for f in folders)
+    several = [f for f in folders if names[f.rsplit("/", 1)[1]] > 1]
+    return [f for f in folders if names[f.rsplit("/", 1)[1]] == 1], several
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows read from several versions' folders, those of the newest version that
+    holds their ``keys``, NULL matching NULL."""
+    last = F.max("_version").over(Window.partitionBy(*keys))
+    return (rows.withColumn("_version", F.expr(_FOLDER_VERSION)).withColumn("_last", last)
+            .where("_version = _last").select(*rows.columns))
 
 
 def write_external_table(df: DataFrame, name: str, path: str) -> DataFrame:
@@ -159,10 +195,21 @@ class TableStore:
         version even after later writes. A known ``schema`` skips reading it
         from the files."""
         folders = self.folders(table)
-        if not folders:
-            return None
+        return self.read_folders(table, folders, schema) if folders else None
+
+    def read_folders(self, table: str, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some folders of a version. Give all folders of a part or none."""
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*folders)
+        single, several = split_overlaid(folders)
+        if not several:
+            return reader.parquet(*folders)
+        rows = newest_rows(reader.parquet(*several), self.keys(table))
+        return reader.parquet(*single).unionByName(rows) if single else rows
+
+    def keys(self, table: str) -> list[str]:
+        """The columns by which newer rows replace older ones, if any write added rows
+        beside stored ones."""
+        return storage.read_text(self.spark, f"{self.table_root(table)}/_keys").split("\n")
 
     def split_folders(self, table: str, parts: Iterable[str],
                       version: Version | None = None) -> tuple[list[str], list[str]]:
@@ -182,11 +229,15 @@ class TableStore:
         return df.select(*schema.fieldNames())
 
     def write(self, df: DataFrame, table: str, loads: Iterable[int] = (), keep: Iterable[str] = (),
-              afresh: bool = False) -> Version:
+              afresh: bool = False, replaces: Sequence[str] = ()) -> Version:
         """Write ``df`` as the next version, which contains the deliveries
         ``loads``, and point the catalog at it. With a column ``part`` the rows are
         stored in parts, and the folders ``keep`` of earlier versions stay in use.
-        ``afresh`` marks rows that do not build on the version before (:meth:`base`)."""
+        ``afresh`` marks rows that do not build on the version before (:meth:`base`).
+        With ``replaces``, always the same columns for a table, the rows take the place
+        of all rows in the ``keep`` folders that share these columns' values."""
+        if replaces:
+            storage.create_text(self.spark, f"{self.table_root(table)}/_keys", "\n".join(replaces))
         taken = self.versions(table, committed=False)
         root = self.table_root(table)
         number = (taken[-1].number if taken else 0) + 1
@@ -201,7 +252,8 @@ class TableStore:
             if in_parts:
                 # One part's rows meet in few tasks, so it gets few files; adaptive
                 # execution splits a large part over several tasks.
-                df.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+                with open_writers(self.spark):
+                    df.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
             else:
                 df.write.mode("errorifexists").parquet(path)
         except Exception:
@@ -217,7 +269,7 @@ class TableStore:
     def _register(self, table: str) -> None:
         folders = self.folders(table)
         if folders[0].rsplit("/", 1)[1].startswith(f"{PART}="):
-            register_view(self.spark, self.qualified(table), self.table_root(table), folders)
+            register_view(self.spark, self.qualified(table), self.table_root(table), folders, self.keys(table))
         else:
             register_table(self.spark, self.qualified(table), folders[0])
 
@@ -225,7 +277,8 @@ class TableStore:
         """Store rows that later writes need several times. The caller removes the
         returned folder after those writes."""
         path = f"{self.root}/{self.namespace}/_staged/{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(path)
+        with open_writers(self.spark):
+            df.write.partitionBy(*partition_by).parquet(path)
         return path
 
     def remove_staged(self, path: str) -> None:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from starflow.plans import facts
 from starflow.plans.facts import with_part
 from starflow.plans.pipeline import SalesPipeline
 from starflow.plans.specs import FACT_TABLE, SALES_DIMENSIONS
@@ -184,6 +185,31 @@ def test_merge_leaves_untouched_parts_alone(spark, work_dir):
     assert p.table(FACT_TABLE).count() == len(wide) + 2
 
 
+def test_large_deliveries_are_added_beside_the_stored_rows(spark, work_dir, monkeypatch):
+    """They rewrite nothing, and readers see the same tables, by path and by name; a
+    repeat changes no row, and a small delivery puts its parts together again."""
+    monkeypatch.setattr(facts, "FACT_KEY_BROADCAST_ROWS", 0)
+    feed = random_feed(8, loads=4)
+    raw, p = spark.createDataFrame(feed, RAW_SCHEMA), new_pipeline(spark, work_dir, "large")
+    seed_store(spark, p)
+    before = set(p.store.folders(FACT_TABLE))
+    for k in (1, 3, 2):
+        p.run_incremental(raw, load_ids=[k])
+    assert before < set(p.store.folders(FACT_TABLE))
+    stored = {k: (dict(v) if isinstance(v, dict) else list(v)) for k, v in STORED.items()}
+    measures = Counter(r[:3] for r in model.run(stored, [r for r in feed if r[9] < 4])[FACT_TABLE])
+    assert Counter(r[:3] for r in table_rows(p, FACT_TABLE).elements()) == measures
+    changes = p.replay_check(raw, [4]).collect()
+    assert len(changes) == 5 and all(r.changed_rows == 0 for r in changes)
+    rows = table_rows(p, FACT_TABLE)
+    assert Counter(map(tuple, spark.table(p.store.qualified(FACT_TABLE)).collect())) == rows
+    monkeypatch.undo()
+    p.apply_loads(raw, [4], force=True)
+    assert table_rows(p, FACT_TABLE) == rows
+    names = [f.rsplit("/", 1)[1] for f in p.store.folders(FACT_TABLE)]
+    assert len(names) == len(set(names))
+
+
 def test_fact_table_without_rows_is_readable_by_name(spark, work_dir):
     p = new_pipeline(spark, work_dir, "norows")
     p.full_refresh(spark.createDataFrame([], RAW_SCHEMA))
