@@ -156,8 +156,9 @@ def gold_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     depend on the order of arrival."""
     pipeline, raw = new_pipeline(spark, "gold_late_delivery"), read_raw(spark, sf_dir)
     pipeline.seed(stored_gold(spark, sf_dir))
-    for load in sorted(delivery_numbers(raw), key=lambda k: (k % 5 == 0, k)):
-        pipeline.run_incremental(raw, load_ids=[load], write_silver=False)
+    with pipeline.split_feed(raw) as feed:
+        for load in sorted(delivery_numbers(feed), key=lambda k: (k % 5 == 0, k)):
+            pipeline.run_incremental(feed, load_ids=[load], write_silver=False)
     rows = pipeline.table(FACT_TABLE)
     for spec, dimension in pipeline.dimensions().items():
         rows = rows.join(dimension, spec.key, "left")
