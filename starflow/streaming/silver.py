@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from starflow.plans.silver import to_silver
+from starflow.sources.files import open_writers
 from starflow.streaming.sources import raw_stream, run_until_caught_up
 
 
@@ -18,10 +19,11 @@ def silver_stream(spark: SparkSession, landing_dir: str, silver_path: str, check
     loses or repeats a row; readers of the folder only see committed batches.
     """
     rows = to_silver(raw_stream(spark, landing_dir, max_files_per_trigger))
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .partitionBy("load_id")
-             .trigger(availableNow=True)
-             .start(silver_path))
+    with open_writers(spark):  # a stream keeps the settings it starts with
+        query = (rows.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint)
+                 .partitionBy("load_id")
+                 .trigger(availableNow=True)
+                 .start(silver_path))
     run_until_caught_up(query)
     return query
