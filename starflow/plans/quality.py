@@ -91,7 +91,9 @@ def restated_fact_keys(raw: DataFrame) -> DataFrame:
     keys = ["Branch_ID", "Dealer_ID", "Model_ID", "Date_ID"]
     rows = raw.where(F.col("Branch_ID").isNotNull() & F.col("Dealer_ID").isNotNull()
                      & F.col("Model_ID").isNotNull() & F.col("Date_ID").isNotNull())
-    return (rows.groupBy(*keys)
+    # Counting distinct values doubles the rows, so keys of a single delivery go first.
+    restated = rows.groupBy(*keys).agg(F.min("load_id").alias("_first"), F.max("load_id").alias("_last")).where("_first < _last")
+    return (rows.join(restated.hint("shuffle_hash"), keys, "left_semi").groupBy(*keys)
             .agg(F.countDistinct("load_id").alias("n_loads"),
                  F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load"),
                  F.countDistinct("Revenue").alias("n_revenues"))
