@@ -44,6 +44,20 @@ def test_classes_tell_word_order(spark):
     assert got[1000].score > got[1001].score + 10
 
 
+def test_rare_words_are_clustered_by_their_neighbours(spark):
+    """Made-up words of two kinds take turns. The rare ones all end alike and are outnumbered
+    by 800 others, so only their own neighbours tell their kind."""
+    rnd = random.Random(5)
+    frequent = [[f"{k}{i}" for i in range(400)] for k in "ab"]
+    rare = [[f"{k}{i}same" for i in range(30)] for k in "xy"]
+    rows = [(i, " ".join(rnd.choice((rare if rnd.random() < 0.02 else frequent)[j % 2]) for j in range(100))) for i in range(400)]
+    turns = [w for pair in zip(*rare) for w in pair]
+    rows += [(1000, " ".join(turns)), (1001, " ".join(turns[::2] + turns[1::2]))]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 20
+
+
 def likelihood(pairs, own, classes):
     member = np.eye(classes)[own]
     table = member.T @ pairs @ member
