@@ -58,6 +58,15 @@ def test_rare_words_are_clustered_by_their_neighbours(spark):
     assert got[1000].score > got[1001].score + 20
 
 
+def test_without_training_documents_every_word_is_unknown(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert score_texts(empty).collect() == []
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0)
+    got = score_texts(spark.createDataFrame([(held, "one two"), (held, None)], "doc_id long, text string")).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(1, 0, 0), (3, 0, 0)]
+    assert all(math.isfinite(r.score) for r in got)
+
+
 def likelihood(pairs, own, classes):
     member = np.eye(classes)[own]
     table = member.T @ pairs @ member
