@@ -246,14 +246,17 @@ class SalesPipeline:
     def merge_report(self, raw: DataFrame) -> DataFrame:
         """Apply the deliveries of ``raw``, none of them applied before, and report
         for each what its merge did to the fact table: rows before and after,
-        replaced rows, added rows and distinct dates (NULL counting as one)."""
+        replaced rows, added rows and distinct dates (NULL counting as one). The table
+        is counted once; after that, only what each merge changed."""
         sizes, before = [], self.table(FACT_TABLE).count()
+        folders = self.store.folders(FACT_TABLE)
         with self.split_feed(raw) as feed:
             for k in delivery_numbers(feed):
                 self.run_incremental(feed, write_silver=False, load_ids=[k])
-                after = self.table(FACT_TABLE).count()
-                sizes.append((k, before, after))
-                before = after
+                merged = self.store.folders(FACT_TABLE)
+                change = self.store.difference(FACT_TABLE, folders, merged, FACT_SCHEMA).agg(F.sum("_sign")).first()[0]
+                sizes.append((k, before, before + (change or 0)))
+                before, folders = sizes[-1][2], merged
         dates = F.count_distinct("Date_ID") + F.max(F.col("Date_ID").isNull().cast("int"))
         added = raw.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_added"), dates.alias("dates_touched"))
         merges = self.spark.createDataFrame(sizes, "load_id long, rows_before long, rows_after long")

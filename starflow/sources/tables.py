@@ -28,11 +28,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starflow.operators.merge import match_keys
 from starflow.sources import storage
 from starflow.sources.files import open_writers
 
@@ -122,6 +124,22 @@ def read_or_empty(spark: SparkSession, name: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
+# Bits of the table by which rows without a counterpart are left out early (16 MB).
+_MARK_WORDS_LOG2 = 21
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``columns`` may equal those of a row of ``keys``, NULL matching
+    NULL: all that do, and a few others. The hash of each key marks one bit in a broadcast
+    table of fixed size, so ``rows`` are not shuffled, however many keys there are."""
+    key_hash = F.xxhash64(*columns)
+    word, bit = F.shiftrightunsigned(key_hash, 64 - _MARK_WORDS_LOG2), key_hash.bitwiseAND(F.lit(63)).cast("int")
+    marks = (keys.select(word.alias("_word"), bit.alias("_bit"))
+             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks")))
+    return (rows.withColumn("_word", word).withColumn("_bit", bit).join(F.broadcast(marks), "_word")
+            .where("getbit(_marks, _bit) = 1").select(*rows.columns))
+
+
 class TableStore:
     """The versioned gold tables of one namespace under a storage root."""
 
@@ -206,6 +224,33 @@ class TableStore:
         rows = newest_rows(reader.parquet(*several), self.keys(table))
         return reader.parquet(*single).unionByName(rows) if single else rows
 
+    def difference(self, table: str, before: Sequence[str], after: Sequence[str], schema: StructType) -> DataFrame:
+        """What a version, given by its folders, shows more (``_sign`` 1) or less (-1) than
+        the one before it. Rows that both show may occur once with each sign.
+
+        Parts written anew are compared whole. Where rows were added beside the stored
+        ones, only these and the rows that they replace are returned."""
+        def part(folder: str) -> str:
+            return folder.rsplit("/", 1)[1]
+
+        changed = {part(f) for f in set(before) ^ set(after)}
+        gone, new = ([f for f in side if part(f) in changed] for side in (before, after))
+        anew = {part(f) for f in set(gone) - set(new)} | (changed - {part(f) for f in gone})
+        sides = [(sign, [f for f in side if part(f) in anew]) for sign, side in ((1, new), (-1, gone))]
+        found = [self.read_folders(table, folders, schema).withColumn("_sign", F.lit(sign)) for sign, folders in sides if folders]
+        beside, added = ([f for f in side if part(f) not in anew] for side in (gone, sorted(set(new) - set(gone))))
+        if added:
+            keys, reader = self.keys(table), self.spark.read.schema(schema)
+            more = reader.parquet(*added)
+            stored = reader.parquet(*beside).withColumn("_version", F.expr(_FOLDER_VERSION))
+            last = F.max("_version").over(Window.partitionBy(*keys))
+            shown = possible_matches(stored, more, keys).withColumn("_last", last).where("_version = _last")
+            replaced = match_keys(shown.select(*more.columns), more, keys, "left_semi")
+            found += [more.withColumn("_sign", F.lit(1)), replaced.withColumn("_sign", F.lit(-1))]
+        if not found:
+            return self.spark.createDataFrame([], schema).withColumn("_sign", F.lit(1))
+        return reduce(DataFrame.unionByName, found)
+
     def keys(self, table: str) -> list[str]:
         """The columns by which newer rows replace older ones, if any write added rows
         beside stored ones."""

@@ -230,3 +230,20 @@ def test_merge_report_counts_what_each_delivery_changed(spark, work_dir):
         removed = sum(r[3:] in keys for r in before)
         expected.append((k, len(before), removed, len(load), len(state["fact_sales"]), len({r[5] for r in load})))
     assert sorted(map(tuple, p.merge_report(spark.createDataFrame(feed, RAW_SCHEMA)).collect())) == expected
+
+
+def test_large_deliveries_are_reported_from_what_they_changed(spark, work_dir, monkeypatch):
+    """Between two versions, only the added rows and those that they replaced differ."""
+    raw = spark.createDataFrame(random_feed(7, loads=3), RAW_SCHEMA)
+    small, large = new_pipeline(spark, work_dir, "small"), new_pipeline(spark, work_dir, "beside")
+    for p in (small, large):
+        seed_store(spark, p)
+    expected = sorted(map(tuple, small.merge_report(raw).collect()))
+    monkeypatch.setattr(facts, "FACT_KEY_BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, large.merge_report(raw.where("load_id < 3")).collect())) == expected[:2]
+    before, rows = large.store.folders(FACT_TABLE), table_rows(large, FACT_TABLE)
+    large.run_incremental(raw, write_silver=False, load_ids=[3])
+    change = large.store.difference(FACT_TABLE, before, large.store.folders(FACT_TABLE), FACT_SCHEMA).collect()
+    more, less = (Counter(tuple(r)[:-1] for r in change if r._sign == sign) for sign in (1, -1))
+    assert rows - less + more == table_rows(large, FACT_TABLE)
+    assert (less.total(), more.total()) == expected[2][2:4]
