@@ -1,8 +1,8 @@
 """A monthly branch report that follows the fact table merge by merge.
 
-A merge writes some parts of the fact table anew and keeps the others. The rows of
-its new folders count plus one, those of the folders they took the place of minus
-one: what the merge left alone cancels out, and the rest is the change of every sum.
+A merge writes some parts of the fact table anew, or adds rows that take the place of
+stored ones, and keeps the rest. The rows it brought count plus one, those that they
+replaced minus one: their sums are the change of every figure.
 So the report never reads the whole fact table again, and needs no hook in the merge.
 """
 
@@ -15,6 +15,7 @@ from starflow.functions import sale_date
 from starflow.plans.pipeline import SalesPipeline
 from starflow.plans.specs import DIM_BRANCH, DIM_DATE, FACT_TABLE
 from starflow.sources import storage
+from starflow.sources.schemas import FACT_SCHEMA
 from starflow.sources.tables import PART, Version
 
 # Sums with the number of their non-NULL values: a sum without any is NULL.
@@ -45,10 +46,9 @@ class BranchMonths:
         self.store.write(sums.where("lines <> 0"), self.report, [fact_version])
 
     def _sums(self, gone: list[str], new: list[str]) -> DataFrame:
-        """The report's sums over the fact rows of ``new`` less those of ``gone``.
-        They are summed by key first, so the lookups meet few rows."""
-        facts = (self.pipeline.fact_folders(new).withColumn("_sign", F.lit(1))
-                 .unionByName(self.pipeline.fact_folders(gone).withColumn("_sign", F.lit(-1))))
+        """The report's sums over a fact table of the folders ``new`` less those over the
+        version before it, ``gone``. They are summed by key first, so the lookups meet few rows."""
+        facts = self.store.difference(FACT_TABLE, gone, new, FACT_SCHEMA)
         known = [F.when(F.col(c).isNotNull(), F.col("_sign")).otherwise(0) for c in ("Units_sold", "Revenue")]
         signed = [F.coalesce(F.col("_sign") * F.col(c), F.lit(0)) for c in ("Units_sold", "Revenue")]
         values = [F.col("_sign"), known[0], signed[0], known[1], signed[1]]
@@ -78,12 +78,8 @@ class BranchMonths:
         shown, fact = max(self.store.applied_loads(self.report)), self.store.current(FACT_TABLE)
         if shown == fact.number:
             return
-        before = set(self.store.folders(FACT_TABLE, Version(shown, f"{self.store.table_root(FACT_TABLE)}/v{shown:08d}")))
-        after = set(self.store.folders(FACT_TABLE))
-        # A merge may add a folder beside the others of a part, so parts are compared whole.
-        changed_parts = {f.rsplit("/", 1)[1] for f in before ^ after}
-        gone, new = (sorted(f for f in side if f.rsplit("/", 1)[1] in changed_parts) for side in (before, after))
-        staged = self.store.stage(self._sums(gone, new))
+        before = self.store.folders(FACT_TABLE, Version(shown, f"{self.store.table_root(FACT_TABLE)}/v{shown:08d}"))
+        staged = self.store.stage(self._sums(before, self.store.folders(FACT_TABLE)))
         try:
             delta = self.spark.read.schema(REPORT_SCHEMA).parquet(staged)
             old = self.store.read(self.report)

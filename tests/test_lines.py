@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from starflow.plans import facts
 from starflow.plans.lines import LINE_TABLE, load_lines, merge_lines
 from starflow.plans.report_changes import BranchMonths
 from starflow.plans.specs import FACT_TABLE, SALES_DIMENSIONS
@@ -65,3 +66,17 @@ def test_report_equals_one_made_afresh_after_every_delivery(spark, work_dir):
     p.apply_loads(raw, [3], write_silver=False, force=True)
     report.update(3)
     assert report.changes().count() == lines
+
+
+def test_report_follows_large_deliveries_stored_beside_the_others(spark, work_dir, monkeypatch):
+    raw, logs = spark.createDataFrame(random_feed(33, loads=2), RAW_SCHEMA), []
+    for name, limit in (("rewritten", facts.FACT_KEY_BROADCAST_ROWS), ("beside", 0)):
+        monkeypatch.setattr(facts, "FACT_KEY_BROADCAST_ROWS", limit)
+        p = new_pipeline(spark, work_dir, name)
+        seed_store(spark, p)
+        report = BranchMonths(p)
+        for load in (1, 2):
+            p.run_incremental(raw, write_silver=False, load_ids=[load])
+            report.update(load)
+        logs.append((Counter(map(tuple, report.changes().collect())), Counter(map(tuple, report.figures().collect()))))
+    assert logs[0] == logs[1] and logs[0][0]
