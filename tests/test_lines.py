@@ -34,6 +34,27 @@ def test_each_line_is_its_last_change(spark, work_dir):
     assert stored() == expected
 
 
+def test_large_deliveries_of_lines_leave_stored_files_as_they_are(spark, work_dir, monkeypatch):
+    # Line ids are made up, far apart and with restated lines that change their dates.
+    feed = [(i, (i * 7919) % 150 * 700_000, *r) for i, r in enumerate(random_feed(34, loads=3))]
+    lines, tables = spark.createDataFrame(feed, LINE_SCHEMA), []
+    for name, limit in (("rewritten", facts.FACT_KEY_BROADCAST_ROWS), ("beside", 0)):
+        monkeypatch.setattr(facts, "FACT_KEY_BROADCAST_ROWS", limit)
+        p = new_pipeline(spark, work_dir, name)
+        seed_store(spark, p)
+        load_lines(p, lines.where("load_id = 1"))
+        first = set(p.store.folders(LINE_TABLE))
+        load_lines(p, lines)
+        assert (first <= set(p.store.folders(LINE_TABLE))) == (name == "beside")
+        tables.append(Counter(map(tuple, p.store.read(LINE_TABLE).collect())))
+        by_name = spark.table(p.store.qualified(LINE_TABLE)).select(p.store.read(LINE_TABLE).columns)
+        assert Counter(map(tuple, by_name.collect())) == tables[-1]
+    monkeypatch.undo()
+    merge_lines(p, lines, 2)  # a small delivery after large ones
+    tables.append(Counter(map(tuple, p.store.read(LINE_TABLE).collect())))
+    assert tables[0] == tables[1] == tables[2] and max(tables[0].values()) == 1
+
+
 def test_report_equals_one_made_afresh_after_every_delivery(spark, work_dir):
     raw = spark.createDataFrame(random_feed(32, loads=3), RAW_SCHEMA)
     p = new_pipeline(spark, work_dir, "months")
